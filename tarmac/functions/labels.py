@@ -1,7 +1,9 @@
 """Code lookups and label expressions used to enrich flight rows.
 
-All lookups are literal maps evaluated inside the JVM; out-of-range keys give
-null rather than an error.
+Each label is a Spark SQL expression over a column name (``*_sql``
+functions return the text, the others wrap it as a Column), evaluated in the
+JVM inside the scan's generated code.  Lookups are literal maps; an
+out-of-range key gives null rather than an error.
 """
 
 from __future__ import annotations
@@ -40,43 +42,112 @@ DELAY_CLASSES = (
 ROUTE_ARROW = " → "
 AIRPORT_SEPARATOR = " · "
 
+NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def _q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _s(value) -> str:
+    """A literal for SQL text."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def _map_lookup_sql(pairs, key_sql: str) -> str:
+    body = ", ".join(f"{_s(k)}, {_s(v)}" for k, v in pairs)
+    return f"try_element_at(map({body}), {key_sql})"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _lookup(pairs, key: Column) -> Column:
-    mapping = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
-    return F.try_element_at(mapping, key)
+# SQL text over column names
+
+
+def month_name_sql(month: str) -> str:
+    return _map_lookup_sql(zip(range(1, 13), MONTH_NAMES), _q(month))
+
+
+def day_name_sql(day_of_week: str, full: bool = False) -> str:
+    return _map_lookup_sql(zip(range(1, 8), DAY_NAMES_FULL if full else DAY_NAMES), _q(day_of_week))
+
+
+def season_sql(month: str) -> str:
+    return _map_lookup_sql([(m, name) for name, months in SEASONS for m in months], _q(month))
+
+
+def quarter_sql(month: str) -> str:
+    m = _q(month)
+    return f"CASE WHEN {m} BETWEEN 1 AND 12 THEN concat('Q', CAST(floor(({m} - 1) / 3) + 1 AS STRING)) END"
+
+
+def route_sql(origin: str, destination: str) -> str:
+    return f"concat({_q(origin)}, {_s(ROUTE_ARROW)}, {_q(destination)})"
+
+
+def cancel_description_sql(reason: str, other: str = NOT_CANCELLED) -> str:
+    return f"coalesce({_map_lookup_sql(CANCELLATION_REASONS, _q(reason))}, {_s(other)})"
+
+
+def otp_flag_sql(arrival_delay: str, cancelled: str, grace: float = 15.0) -> str:
+    return f"CAST(({_q(arrival_delay)} <= {float(grace)!r}D) AND ({_q(cancelled)} = 0) AS INT)"
+
+
+def delay_category_sql(arrival_delay: str) -> str:
+    d = _q(arrival_delay)
+    arms = " ".join(f"WHEN {d} <= {bound!r}D THEN {_s(label)}" for bound, label in DELAY_CLASSES if bound is not None)
+    return f"CASE {arms} ELSE {_s(DELAY_CLASSES[-1][1])} END"
+
+
+def departure_hour_sql(hhmm: str) -> str:
+    """Hour of an HHMM time: zero-pad to four digits and take two (2400 gives 24); null gives -1."""
+    text = f"format_string('%04d', CAST(floor(CAST({_q(hhmm)} AS DOUBLE)) AS BIGINT))"
+    return f"coalesce(try_cast(substring({text}, 1, 2) AS INT), -1)"
+
+
+def parse_number_sql(text: str) -> str:
+    """Plain decimal text as double; anything else (``1,042``, ``NaN``, ``-``) is null."""
+    t = _q(text)
+    return f"CASE WHEN {t} RLIKE {_s(NUMBER_PATTERN)} THEN try_cast({t} AS DOUBLE) END"
+
+
+def clean_measure_sql(name: str, is_text: bool = False) -> str:
+    """A measure as a double where null, NaN and unparseable text become 0."""
+    value = parse_number_sql(name) if is_text else f"CAST({_q(name)} AS DOUBLE)"
+    return f"coalesce(nanvl({value}, 0.0D), 0.0D)"
+
+
+# Column versions
 
 
 def month_name(month: Column | str) -> Column:
     """``Jan`` .. ``Dec`` for 1..12, else null."""
-    return _lookup(list(zip(range(1, 13), MONTH_NAMES)), _col(month))
+    if isinstance(month, str):
+        return F.expr(month_name_sql(month))
+    return F.try_element_at(F.create_map(*[F.lit(x) for p in zip(range(1, 13), MONTH_NAMES) for x in p]), month)
 
 
 def day_name(day_of_week: Column | str, full: bool = False) -> Column:
     """``Mon`` .. ``Sun`` (or ``Monday`` ..) for 1..7, else null."""
+    if isinstance(day_of_week, str):
+        return F.expr(day_name_sql(day_of_week, full))
     names = DAY_NAMES_FULL if full else DAY_NAMES
-    return _lookup(list(zip(range(1, 8), names)), _col(day_of_week))
+    return F.try_element_at(F.create_map(*[F.lit(x) for p in zip(range(1, 8), names) for x in p]), day_of_week)
 
 
-def season(month: Column | str) -> Column:
+def season(month: str) -> Column:
     """Season label for a month number, else null."""
-    pairs = [(m, name) for name, months in SEASONS for m in months]
-    return _lookup(pairs, _col(month))
-
-
-def season_position(season_label: Column | str) -> Column:
-    """1-based calendar position of a season label."""
-    return _lookup([(name, i + 1) for i, (name, _) in enumerate(SEASONS)], _col(season_label))
+    return F.expr(season_sql(month))
 
 
-def quarter(month: Column | str) -> Column:
+def quarter(month: str) -> Column:
     """``Q1`` .. ``Q4`` for months 1..12, else null."""
-    m = _col(month)
-    q = F.floor((m - F.lit(1)) / F.lit(3)).cast("int") + F.lit(1)
-    return F.when(m.between(1, 12), F.concat(F.lit("Q"), q.cast("string")))
+    return F.expr(quarter_sql(month))
 
 
 def route_label(origin: Column | str, destination: Column | str) -> Column:
@@ -84,44 +155,29 @@ def route_label(origin: Column | str, destination: Column | str) -> Column:
     return F.concat(_col(origin), F.lit(ROUTE_ARROW), _col(destination))
 
 
-def cancel_description(reason: Column | str, other: str = NOT_CANCELLED) -> Column:
+def cancel_description(reason: str, other: str = NOT_CANCELLED) -> Column:
     """Decoded cancellation reason; unknown codes and null give ``other``."""
-    return F.coalesce(_lookup(CANCELLATION_REASONS, _col(reason)), F.lit(other))
+    return F.expr(cancel_description_sql(reason, other))
 
 
-def known_cancel_reason(reason: Column | str) -> Column:
+def known_cancel_reason(reason: str) -> Column:
     """Decoded cancellation reason, null for anything but A, B, C or D."""
-    return _lookup(CANCELLATION_REASONS, _col(reason))
+    return F.expr(_map_lookup_sql(CANCELLATION_REASONS, _q(reason)))
 
 
-def otp_flag(arrival_delay: Column | str, cancelled: Column | str, grace: float = 15.0) -> Column:
+def otp_flag(arrival_delay: str, cancelled: str, grace: float = 15.0) -> Column:
     """1 when the flight operated and arrived at most ``grace`` minutes late."""
-    return ((_col(arrival_delay) <= F.lit(grace)) & (_col(cancelled) == F.lit(0))).cast("int")
+    return F.expr(otp_flag_sql(arrival_delay, cancelled, grace))
 
 
-def delay_category(arrival_delay: Column | str) -> Column:
+def delay_category(arrival_delay: str) -> Column:
     """Arrival-delay class label; the last class catches everything above."""
-    d = _col(arrival_delay)
-    expr = None
-    for bound, label in DELAY_CLASSES:
-        if bound is None:
-            expr = expr.otherwise(F.lit(label))
-        elif expr is None:
-            expr = F.when(d <= F.lit(bound), F.lit(label))
-        else:
-            expr = expr.when(d <= F.lit(bound), F.lit(label))
-    return expr
+    return F.expr(delay_category_sql(arrival_delay))
 
 
-def departure_hour(hhmm: Column | str) -> Column:
-    """Hour of an HHMM time: zero-pad to four digits, take two; 2400 is 24.
-
-    A null or unusable value gives -1.
-    """
-    c = _col(hhmm)
-    whole = F.floor(c.cast("double")).cast("long")
-    text = F.format_string("%04d", whole)
-    return F.coalesce(F.substring(text, 1, 2).try_cast("int"), F.lit(-1))
+def departure_hour(hhmm: str) -> Column:
+    """Hour of an HHMM time; 2400 is 24 and a null or unusable value is -1."""
+    return F.expr(departure_hour_sql(hhmm))
 
 
 def first_word(name: Column | str) -> Column:
@@ -134,16 +190,13 @@ def airport_label(code: Column | str, city: Column | str) -> Column:
     return F.concat(_col(code), F.lit(AIRPORT_SEPARATOR), F.coalesce(_col(city), F.lit("")))
 
 
-NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-
-
 def parse_number(text: Column | str) -> Column:
-    """Parse plain decimal text to double; anything else (``1,042``, ``NaN``, ``-``) is null."""
-    t = _col(text)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    """Parse plain decimal text to double; anything else is null."""
+    if isinstance(text, str):
+        return F.expr(parse_number_sql(text))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
-def clean_measure(c: Column | str, is_text: bool = False) -> Column:
+def clean_measure(c: str, is_text: bool = False) -> Column:
     """A measure as a double where null, NaN and unparseable text become 0."""
-    value = parse_number(c) if is_text else _col(c).cast("double")
-    return F.coalesce(F.nanvl(value, F.lit(0.0)), F.lit(0.0))
+    return F.expr(clean_measure_sql(c, is_text))

@@ -9,7 +9,7 @@ sort-merge join were it ever large.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -74,49 +74,49 @@ def clean_flights(flights: DataFrame, extra_columns: tuple[str, ...] = ()) -> Da
     """
     types = _field_types(flights)
 
-    def measure(name: str) -> Column:
+    def measure(name: str) -> str:
         if name not in types:
-            return F.lit(0.0)
-        return L.clean_measure(F.col(name), is_text=isinstance(types[name], StringType))
+            return "0.0D"
+        return L.clean_measure_sql(name, is_text=isinstance(types[name], StringType))
 
-    def as_int(name: str) -> Column:
-        c = F.col(name)
+    def as_int(name: str) -> str:
         if isinstance(types[name], StringType):
-            return L.parse_number(c).cast("int")
-        return c.cast("int")
-
-    return flights.select(
-        as_int("year").alias("year"),
-        as_int("month").alias("month"),
-        as_int("day_of_week").alias("day_of_week"),
-        F.col("airline").cast("string").alias("airline"),
-        F.col("origin_airport").cast("string").alias("origin_airport"),
-        F.col("destination_airport").cast("string").alias("destination_airport"),
-        F.col("scheduled_departure").alias("scheduled_departure_raw"),
-        *[measure(m).alias(m) for m in ("departure_delay", "arrival_delay", "distance")],
-        F.coalesce(as_int("cancelled"), F.lit(0)).alias("cancelled"),
-        F.coalesce(as_int("diverted"), F.lit(0)).alias("diverted"),
-        F.coalesce(F.col("cancellation_reason").cast("string"), F.lit("N/A")).alias("cancellation_reason"),
-        *[measure(m).alias(m) for m in MEASURE_COLUMNS[3:]],
-        *[F.col(c).alias(c.lower()) for c in extra_columns],
-    )
+            return f"CAST({L.parse_number_sql(name)} AS INT)"
+        return f"CAST(`{name}` AS INT)"
+
+    exprs = [
+        f"{as_int('year')} AS year",
+        f"{as_int('month')} AS month",
+        f"{as_int('day_of_week')} AS day_of_week",
+        "CAST(airline AS STRING) AS airline",
+        "CAST(origin_airport AS STRING) AS origin_airport",
+        "CAST(destination_airport AS STRING) AS destination_airport",
+        "scheduled_departure AS scheduled_departure_raw",
+        *[f"{measure(m)} AS {m}" for m in ("departure_delay", "arrival_delay", "distance")],
+        f"coalesce({as_int('cancelled')}, 0) AS cancelled",
+        f"coalesce({as_int('diverted')}, 0) AS diverted",
+        "coalesce(CAST(cancellation_reason AS STRING), 'N/A') AS cancellation_reason",
+        *[f"{measure(m)} AS {m}" for m in MEASURE_COLUMNS[3:]],
+        *[f"`{c}` AS `{c.lower()}`" for c in extra_columns],
+    ]
+    return flights.selectExpr(*exprs)
 
 
 def derive_columns(cleaned: DataFrame) -> DataFrame:
     """Calendar labels, route, cancellation label, on-time flag, delay class and hour."""
-    sched = F.col("scheduled_departure_raw")
-    return cleaned.select(
-        *[c for c in cleaned.columns if c != "scheduled_departure_raw"],
-        F.floor(sched.cast("double")).cast("int").alias("scheduled_departure"),
-        L.month_name("month").alias("month_name"),
-        L.day_name("day_of_week").alias("day_name"),
-        L.season("month").alias("season"),
-        L.quarter("month").alias("quarter"),
-        L.route_label("origin_airport", "destination_airport").alias("route"),
-        L.cancel_description("cancellation_reason").alias("cancel_desc"),
-        L.otp_flag("arrival_delay", "cancelled").alias("otp_flag"),
-        L.delay_category("arrival_delay").alias("delay_cat"),
-        L.departure_hour(sched).alias("dep_hour"),
+    kept = [f"`{c}`" for c in cleaned.columns if c != "scheduled_departure_raw"]
+    return cleaned.selectExpr(
+        *kept,
+        "CAST(floor(CAST(scheduled_departure_raw AS DOUBLE)) AS INT) AS scheduled_departure",
+        f"{L.month_name_sql('month')} AS month_name",
+        f"{L.day_name_sql('day_of_week')} AS day_name",
+        f"{L.season_sql('month')} AS season",
+        f"{L.quarter_sql('month')} AS quarter",
+        f"{L.route_sql('origin_airport', 'destination_airport')} AS route",
+        f"{L.cancel_description_sql('cancellation_reason')} AS cancel_desc",
+        f"{L.otp_flag_sql('arrival_delay', 'cancelled')} AS otp_flag",
+        f"{L.delay_category_sql('arrival_delay')} AS delay_cat",
+        f"{L.departure_hour_sql('scheduled_departure_raw')} AS dep_hour",
     )
 
 
