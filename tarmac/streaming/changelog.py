@@ -35,8 +35,9 @@ def run_changelog(aggregate: DataFrame, table_dir: str, checkpoint_dir: str, nam
     """
     spark = aggregate.sparkSession
     empty = os.path.join(table_dir, "batch_id=-1")
-    # An empty first part fixes the table's schema even before any batch.
-    spark.createDataFrame([], aggregate.schema).write.mode("overwrite").parquet(empty)
+    # An empty first part fixes the table's schema even before any batch; it is
+    # written once, so results already read from the table stay valid.
+    spark.createDataFrame([], aggregate.schema).write.mode("ignore").parquet(empty)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
