@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.labels import month_name
 from tarmac.functions.rounding import percent, r1
 from tarmac.operators.measures import FINDINGS_CAUSES, top_labelled, total
-from tarmac.operators.ranking import arg_extreme
+from tarmac.operators.ranking import arg_extreme, combine_single_rows
 
 CAUSE_COLUMNS = tuple(c for c, _ in FINDINGS_CAUSES)
 
@@ -72,7 +72,7 @@ def key_findings(f: DataFrame) -> DataFrame:
     """One row: best and worst carrier by rounded on-time rate and their gap, top cause, peak month."""
     parts = findings_parts(f)
     carriers = _carrier_extremes(parts, rounded=True)
-    row = carriers.crossJoin(_top_cause(parts)).crossJoin(_peak_month(parts))
+    row = combine_single_rows(carriers, _top_cause(parts), _peak_month(parts))
     return row.select(
         "best_carrier",
         "best_otp",
@@ -107,7 +107,7 @@ def executive_report(f: DataFrame) -> DataFrame:
         F.try_divide("op_dep_sum", "operated").alias("avg_dep"),
     )
     carriers = _carrier_extremes(parts, rounded=False).select("best_carrier", "worst_carrier")
-    row = totals.crossJoin(carriers).crossJoin(_peak_month(parts)).crossJoin(_top_cause(parts))
+    row = combine_single_rows(totals, carriers, _peak_month(parts), _top_cause(parts))
     return row.select(
         "flights",
         "airlines",

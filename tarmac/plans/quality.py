@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tarmac.functions.labels import parse_number
+from tarmac.operators.ranking import combine_single_rows
 
 # Valid cancellation reason codes.
 REASON_CODES = ("A", "B", "C", "D")
@@ -89,7 +90,7 @@ def raw_flight_quality(flights: DataFrame, airlines: DataFrame, airports: DataFr
         ),
     ).select("column_name", "rows", "null_count", "bad_count")
     distinct_rows = flights.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    repeats = counts.select("rows").crossJoin(distinct_rows).select(
+    repeats = combine_single_rows(counts.select("rows"), distinct_rows).select(
         F.lit("*").alias("column_name"),
         "rows",
         F.lit(0).cast("long").alias("null_count"),
