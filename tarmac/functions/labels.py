@@ -105,9 +105,16 @@ def delay_category_sql(arrival_delay: str) -> str:
 
 
 def departure_hour_sql(hhmm: str) -> str:
-    """Hour of an HHMM time: zero-pad to four digits and take two (2400 gives 24); null gives -1."""
-    text = f"format_string('%04d', CAST(floor(CAST({_q(hhmm)} AS DOUBLE)) AS BIGINT))"
-    return f"coalesce(try_cast(substring({text}, 1, 2) AS INT), -1)"
+    """Hour of an HHMM time: zero-pad to four digits and take two (2400 gives 24); null gives -1.
+
+    Ordinary times (0 to 9999) take the arithmetic shortcut ``HHMM div 100``;
+    other values go through the padded text, which gives the same answer for
+    ordinary times.
+    """
+    whole = f"CAST(floor(CAST({_q(hhmm)} AS DOUBLE)) AS BIGINT)"
+    text = f"format_string('%04d', {whole})"
+    slow = f"coalesce(try_cast(substring({text}, 1, 2) AS INT), -1)"
+    return f"CASE WHEN {whole} BETWEEN 0 AND 9999 THEN CAST({whole} DIV 100 AS INT) ELSE {slow} END"
 
 
 def parse_number_sql(text: str) -> str:

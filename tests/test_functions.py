@@ -91,3 +91,19 @@ def test_labels_and_lookups(spark):
     ).collect()
     assert tuple(rows[0]) == ("Carrier", "Mon", "Monday", "Ab", "X1 · ", None)
     assert tuple(rows[1]) == ("Not Cancelled", "Sun", "Sunday", "Lead", "X2 · Town", None)
+
+
+def test_departure_hour_shortcut_agrees_with_padded_text(spark):
+    values = list(range(-1200, 12000, 7)) + [None, 99999, 123456, -5, -99]
+    df = spark.createDataFrame([(v,) for v in values], "x int")
+    got = [r.h for r in df.select(L.departure_hour("x").alias("h")).collect()]
+
+    def padded(v):
+        if v is None:
+            return -1
+        try:
+            return int(str(int(v)).zfill(4)[:2])
+        except ValueError:
+            return -1
+
+    assert got == [padded(v) for v in values]
