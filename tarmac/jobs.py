@@ -17,8 +17,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tarmac.operators.ranking import rank_rows
 from tarmac.plans import (
     airlines,
     airports,
@@ -88,9 +88,9 @@ def export_dataset_files(
     sinks.write_json_lines(frame, json_path, single_file=bool(small))
     back = spark.read.schema(frame.schema).option("header", True).option("escape", '"').csv(csv_path)
     if "position" not in back.columns:
-        from pyspark.sql import Window
-
-        back = back.select(F.row_number().over(Window.orderBy(F.monotonically_increasing_id())).alias("position"), "*")
+        # Part files are not read back in order; the dataset's own order gives the position.
+        order = exports.DATASETS[dataset][2]
+        back = rank_rows(back, order, name="position")
     return back
 
 

@@ -54,16 +54,3 @@ def scale_to_max(c: str, span: float, floor: float) -> Column:
     biggest = F.max(F.col(c)).over(Window.partitionBy())
     return F.col(c) / biggest * F.lit(float(span)) + F.lit(float(floor))
 
-
-def combine_single_rows(*frames: DataFrame) -> DataFrame:
-    """Put one-row summaries side by side.
-
-    Each frame must be a global aggregate (exactly one row).  They are joined
-    on a constant key, so the result is that one row with all their columns.
-    """
-    keyed = [f.select(F.lit(1).alias("__row"), *f.columns) for f in frames]
-    out = keyed[0]
-    for other in keyed[1:]:
-        out = out.join(other, on="__row", how="inner")
-    return out.drop("__row")
-

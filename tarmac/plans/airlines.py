@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.formatting import format_scorecard
 from tarmac.functions.labels import first_word
-from tarmac.functions.rounding import decimal_text, r1, r2
+from tarmac.functions.rounding import r1, r2
 from tarmac.operators.measures import CAUSES, carrier_reliability, summarize, with_rates
 from tarmac.operators.ranking import arg_extreme, rank_rows
 
@@ -57,20 +58,35 @@ def airline_ranking(scorecard: DataFrame, by: str = "avg_arr") -> DataFrame:
     return rank_rows(cols, RANKINGS[by])
 
 
-def airline_cause_matrix(f: DataFrame) -> DataFrame:
-    """Carrier by cause matrix of mean delay minutes per flight, to one decimal."""
+def airline_cause_matrix(f: DataFrame, long: bool = False) -> DataFrame:
+    """Carrier by cause matrix of mean delay minutes per flight, to one decimal.
+
+    ``long=True`` gives one row per carrier and cause (``cause``, ``minutes``)
+    instead of one column per cause.
+    """
     names = [c[: -len("_delay")] for c, _ in CAUSES]
-    return f.groupBy("airline_name").agg(*[r1(F.avg(c)).alias(n) for (c, _), n in zip(CAUSES, names)])
+    wide = f.groupBy("airline_name").agg(*[r1(F.avg(c)).alias(n) for (c, _), n in zip(CAUSES, names)])
+    if not long:
+        return wide
+    return wide.unpivot("airline_name", names, "cause", "minutes")
+
+
+# On-time bands: lower bounds (inclusive) of the middle and top band.
+OTP_BANDS = (60.0, 80.0)
+
+
+def otp_target_status(t: DataFrame, target: float = 80.0, rate: str = "otp_pct") -> DataFrame:
+    """Add ``meets_target`` (rate at least ``target``) and ``band`` (0 below 60, 1 below 80, 2 from 80)."""
+    otp = F.col(rate)
+    low, high = OTP_BANDS
+    band = F.when(otp < low, 0).when(otp < high, 1).when(otp >= high, 2)
+    return t.select("*", (otp >= F.lit(float(target))).alias("meets_target"), band.alias("band"))
 
 
 def carrier_otp_targets(f: DataFrame, target: float = 80.0) -> DataFrame:
-    """Carrier on-time rate against a target, with a band: 0 below 60, 1 below 80, 2 from 80."""
+    """Carrier on-time rate against a target, with a three-level band."""
     card = with_rates(summarize(f, ["airline_name"], ["flights", "on_time"]))
-    otp = F.col("otp_pct")
-    band = F.when(otp < 60, 0).when(otp < 80, 1).when(otp >= 80, 2)
-    return card.select(
-        "airline_name", "flights", "otp_pct", (otp >= F.lit(float(target))).alias("meets_target"), band.alias("band")
-    )
+    return otp_target_status(card, target).select("airline_name", "flights", "otp_pct", "meets_target", "band")
 
 
 def carrier_monthly_scorecard(f: DataFrame) -> DataFrame:
@@ -80,8 +96,6 @@ def carrier_monthly_scorecard(f: DataFrame) -> DataFrame:
     when the carrier has no row there, the change is null.  The window runs
     over aggregated carrier-month rows, partitioned by carrier.
     """
-    from pyspark.sql import Window
-
     card = with_rates(
         summarize(f, ["airline_name", "year", "month"], ["flights", "on_time", "cancellations", "avg_arr"])
     )
@@ -104,18 +118,22 @@ def carrier_monthly_scorecard(f: DataFrame) -> DataFrame:
     )
 
 
+# Report columns of the carrier table: output name, source column and text format.
+SCORECARD_DISPLAY = {
+    "rank": ("rank", None),
+    "airline": ("airline_name", None),
+    "flights": ("flights", "count"),
+    "otp": ("otp_pct", "percent1"),
+    "avg_arr_delay": ("avg_arr", "minutes"),
+    "avg_dep_delay": ("avg_dep", "minutes"),
+    "cancel": ("cancel_pct", "percent2"),
+    "reliability": ("reliability", "decimal1"),
+}
+
+
 def airline_scorecard_display(scorecard: DataFrame) -> DataFrame:
     """The carrier scorecard rendered as report text, one line per carrier."""
-    return scorecard.select(
-        "rank",
-        F.col("airline_name").alias("airline"),
-        decimal_text("flights", "#,##0").alias("flights"),
-        F.concat(decimal_text("otp_pct", "0.0"), F.lit("%")).alias("otp"),
-        F.concat(decimal_text("avg_arr", "0.0"), F.lit(" min")).alias("avg_arr_delay"),
-        F.concat(decimal_text("avg_dep", "0.0"), F.lit(" min")).alias("avg_dep_delay"),
-        F.concat(decimal_text("cancel_pct", "0.00"), F.lit("%")).alias("cancel"),
-        decimal_text("reliability", "0.0").alias("reliability"),
-    )
+    return format_scorecard(scorecard, SCORECARD_DISPLAY)
 
 
 def airline_month_cancellations(f: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.labels import airport_label
+from tarmac.operators.filters import min_volume
 from tarmac.operators.measures import summarize, with_rates
 from tarmac.operators.ranking import arg_extreme, rank_rows, scale_to_max, top_k
 
@@ -38,7 +39,7 @@ def airport_scorecard(f: DataFrame, airports: DataFrame, min_flights: int = 500)
 
     Codes missing from the lookup stay, with null details.
     """
-    card = origin_measures(f).where(F.col("flights") >= min_flights)
+    card = min_volume(origin_measures(f), min_flights)
     joined = card.join(airport_details(airports), on="iata_code", how="left")
     cols = joined.select(
         "iata_code",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.labels import month_name
 from tarmac.functions.rounding import mean_percent, percent, r2
+from tarmac.operators.filters import operated_flights, slice_flights, valid_hours
 from tarmac.operators.measures import CAUSES, top_labelled
 from tarmac.operators.ranking import rank_rows
 
@@ -18,12 +19,7 @@ SEVERITY_WEIGHTS = (0.4, 0.3, 0.2, 0.1)
 
 def sliced_flights(f: DataFrame, airline: str | None = None, month: int | None = None) -> DataFrame:
     """Operated flights (diverted included), optionally for one carrier name and month."""
-    out = f.where(F.col("cancelled") == 0)
-    if airline is not None:
-        out = out.where(F.col("airline_name") == F.lit(airline))
-    if month is not None:
-        out = out.where(F.col("month") == F.lit(int(month)))
-    return out
+    return slice_flights(operated_flights(f), airline, month)
 
 
 def _cause_minutes(f: DataFrame) -> DataFrame:
@@ -105,7 +101,7 @@ def delay_causes_by_month(f: DataFrame, airline: str | None = None, month: int |
 
 def delay_by_hour(f: DataFrame, airline: str | None = None, month: int | None = None) -> DataFrame:
     """Operated flights and mean arrival delay by scheduled departure hour (unknown hour left out)."""
-    s = sliced_flights(f, airline, month).where(F.col("dep_hour") >= 0)
+    s = valid_hours(sliced_flights(f, airline, month))
     return s.groupBy("dep_hour").agg(F.count(F.lit(1)).alias("flights"), F.avg("arrival_delay").alias("avg_arr"))
 
 

@@ -1,22 +1,29 @@
 """Findings and the executive report.
 
-Both read the flights once: everything they need is first folded into one
-small aggregate per (carrier code, carrier name, origin airport, month), and
-the carrier, month and cause branches are derived from that.  Spark reuses
-the aggregate's shuffle across the branches, so the flight scan runs once.
+Both read the flights once, in one linear plan.  The flights are first
+folded into a small aggregate per (carrier code, carrier name, origin,
+month); grouping sets over that aggregate then give, in one more pass, a row
+per carrier name, per month, per carrier code, per origin and one for the
+whole network, tagged by grouping id; a final one-row aggregate picks the
+best and worst carrier, the peak month, the distinct counts and the top cause
+from those tagged rows.  No branch is joined back, so nothing is read twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.labels import month_name
 from tarmac.functions.rounding import percent, r1
 from tarmac.operators.measures import FINDINGS_CAUSES, top_labelled, total
-from tarmac.operators.ranking import arg_extreme, combine_single_rows
+from tarmac.operators.ranking import arg_extreme
 
 CAUSE_COLUMNS = tuple(c for c, _ in FINDINGS_CAUSES)
+SUMMED = ("flights", "on_time", "cancellations", "arr_sum", "operated", "op_arr_sum", "op_dep_sum", *CAUSE_COLUMNS)
+KEYS = ("airline_name", "month", "airline", "origin_airport")
+# Grouping ids of the grouping sets over KEYS (a set bit marks a key left out).
+BY_CARRIER_NAME, BY_MONTH, BY_CARRIER_CODE, BY_ORIGIN, WHOLE = 0b0111, 0b1011, 0b1101, 0b1110, 0b1111
 
 
 def findings_parts(f: DataFrame) -> DataFrame:
@@ -34,70 +41,84 @@ def findings_parts(f: DataFrame) -> DataFrame:
     )
 
 
-def _carrier_extremes(parts: DataFrame, rounded: bool) -> DataFrame:
-    carriers = (
-        parts.where(F.col("airline_name").isNotNull())
-        .groupBy("airline_name")
-        .agg(F.sum("on_time").alias("on_time"), F.sum("flights").alias("flights"))
-    )
+def findings_sets(f: DataFrame) -> DataFrame:
+    """The parts regrouped per carrier name, month, carrier code, origin and overall, tagged by ``gid``."""
+    parts = findings_parts(f)
+    sets = [[k] for k in KEYS] + [[]]
+    return parts.groupingSets(sets, *KEYS).agg(F.grouping_id().alias("gid"), *[F.sum(c).alias(c) for c in SUMMED])
+
+
+def _in(gid: int, key: str | None = None) -> Column:
+    cond = F.col("gid") == gid
+    return cond & F.col(key).isNotNull() if key else cond
+
+
+def _whole(c: str) -> Column:
+    return F.max(F.when(_in(WHOLE), F.col(c)))
+
+
+def _carrier_pick(rounded: bool, largest: bool) -> Column:
     rate = percent("on_time", "flights")
-    carriers = carriers.select("airline_name", (r1(rate) if rounded else rate).alias("otp"))
-    return carriers.agg(
-        arg_extreme("airline_name", "otp", "airline_name").alias("best_carrier"),
-        F.max("otp").alias("best_otp"),
-        arg_extreme("airline_name", "otp", "airline_name", largest=False).alias("worst_carrier"),
-        F.min("otp").alias("worst_otp"),
-    )
+    otp = r1(rate) if rounded else rate
+    return arg_extreme("airline_name", F.when(_in(BY_CARRIER_NAME, "airline_name"), otp), "airline_name", largest=largest)
 
 
-def _peak_month(parts: DataFrame) -> DataFrame:
-    months = (
-        parts.where(F.col("month").isNotNull())
-        .groupBy("month")
-        .agg((F.sum("arr_sum") / F.sum("flights")).alias("avg_arr"))
-    )
-    return months.agg(month_name(arg_extreme("month", "avg_arr", "month")).alias("peak_month"))
+def _carrier_rate(rounded: bool, largest: bool) -> Column:
+    rate = percent("on_time", "flights")
+    otp = F.when(_in(BY_CARRIER_NAME, "airline_name"), r1(rate) if rounded else rate)
+    return F.max(otp) if largest else F.min(otp)
+
 
+def _peak_month() -> Column:
+    mean_arr = F.when(_in(BY_MONTH, "month"), F.col("arr_sum") / F.col("flights"))
+    return month_name(arg_extreme("month", mean_arr, "month"))
 
-def _top_cause(parts: DataFrame) -> DataFrame:
-    sums = parts.agg(*[F.sum(c).alias(c) for c in CAUSE_COLUMNS])
+
+def _top_cause(row: DataFrame) -> tuple[Column, Column]:
     all_minutes = None
     for c in CAUSE_COLUMNS:
         all_minutes = F.col(c) if all_minutes is None else all_minutes + F.col(c)
     top = top_labelled([(F.col(c), label) for c, label in FINDINGS_CAUSES])
-    return sums.select(top["label"].alias("top_cause"), percent(top["value"], all_minutes).alias("top_cause_pct"))
+    return top["label"], percent(top["value"], all_minutes)
 
 
 def key_findings(f: DataFrame) -> DataFrame:
     """One row: best and worst carrier by rounded on-time rate and their gap, top cause, peak month."""
-    parts = findings_parts(f)
-    carriers = _carrier_extremes(parts, rounded=True)
-    row = combine_single_rows(carriers, _top_cause(parts), _peak_month(parts))
+    row = findings_sets(f).agg(
+        _carrier_pick(rounded=True, largest=True).alias("best_carrier"),
+        _carrier_rate(rounded=True, largest=True).alias("best_otp"),
+        _carrier_pick(rounded=True, largest=False).alias("worst_carrier"),
+        _carrier_rate(rounded=True, largest=False).alias("worst_otp"),
+        _peak_month().alias("peak_month"),
+        *[_whole(c).alias(c) for c in CAUSE_COLUMNS],
+    )
+    top_cause, top_cause_pct = _top_cause(row)
     return row.select(
         "best_carrier",
         "best_otp",
         "worst_carrier",
         "worst_otp",
         (F.col("best_otp") - F.col("worst_otp")).alias("otp_gap"),
-        "top_cause",
-        "top_cause_pct",
+        top_cause.alias("top_cause"),
+        top_cause_pct.alias("top_cause_pct"),
         "peak_month",
     )
 
 
 def executive_report(f: DataFrame) -> DataFrame:
     """One-row executive summary, unrounded: volume, reach, punctuality, carriers, peak month, top cause."""
-    parts = findings_parts(f)
-    totals = parts.agg(
-        total("flights").alias("flights"),
-        F.count_distinct("airline").alias("airlines"),
-        F.count_distinct("origin_airport").alias("airports"),
-        F.sum("on_time").alias("on_time"),
-        F.sum("cancellations").alias("cancellations"),
-        F.sum("operated").alias("operated"),
-        F.sum("op_arr_sum").alias("op_arr_sum"),
-        F.sum("op_dep_sum").alias("op_dep_sum"),
-    ).select(
+    row = findings_sets(f).agg(
+        F.coalesce(_whole("flights"), F.lit(0).cast("long")).alias("flights"),
+        F.count(F.when(_in(BY_CARRIER_CODE, "airline"), F.lit(1))).alias("airlines"),
+        F.count(F.when(_in(BY_ORIGIN, "origin_airport"), F.lit(1))).alias("airports"),
+        *[_whole(c).alias(c) for c in ("on_time", "cancellations", "operated", "op_arr_sum", "op_dep_sum")],
+        _carrier_pick(rounded=False, largest=True).alias("best_carrier"),
+        _carrier_pick(rounded=False, largest=False).alias("worst_carrier"),
+        _peak_month().alias("peak_month"),
+        *[_whole(c).alias(c) for c in CAUSE_COLUMNS],
+    )
+    top_cause, top_cause_pct = _top_cause(row)
+    return row.select(
         "flights",
         "airlines",
         "airports",
@@ -105,22 +126,11 @@ def executive_report(f: DataFrame) -> DataFrame:
         percent("cancellations", "flights").alias("cancel_pct"),
         F.try_divide("op_arr_sum", "operated").alias("avg_arr"),
         F.try_divide("op_dep_sum", "operated").alias("avg_dep"),
-    )
-    carriers = _carrier_extremes(parts, rounded=False).select("best_carrier", "worst_carrier")
-    row = combine_single_rows(totals, carriers, _peak_month(parts), _top_cause(parts))
-    return row.select(
-        "flights",
-        "airlines",
-        "airports",
-        "otp_pct",
-        "cancel_pct",
-        "avg_arr",
-        "avg_dep",
         "best_carrier",
         "worst_carrier",
         "peak_month",
-        "top_cause",
-        "top_cause_pct",
+        top_cause.alias("top_cause"),
+        top_cause_pct.alias("top_cause_pct"),
     )
 
 

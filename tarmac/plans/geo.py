@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.filters import drop_incomplete, min_volume, within_bounds
 from tarmac.operators.ranking import arg_extreme, scale_to_max
 from tarmac.plans.airports import airport_details, origin_measures
 
@@ -17,20 +18,14 @@ METRICS = ("avg_dep", "otp_pct", "cancel_pct", "flights")
 
 def mapped_airports(airports: DataFrame, lat=LATITUDE_RANGE, lon=LONGITUDE_RANGE) -> DataFrame:
     """Airports with both coordinates inside the box."""
-    d = airport_details(airports)
-    return d.where(
-        F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull()
-        & F.col("latitude").between(*lat)
-        & F.col("longitude").between(*lon)
-    )
+    return within_bounds(drop_incomplete(airport_details(airports), ["latitude", "longitude"]), lat, lon)
 
 
 def geo_airports(f: DataFrame, airports: DataFrame, min_flights: int = 200, metric: str = "avg_dep") -> DataFrame:
     """Origin airports on the map with at least ``min_flights`` departures, a chosen metric and a bubble size."""
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; choose one of {METRICS}")
-    card = origin_measures(f).where(F.col("flights") >= min_flights)
+    card = min_volume(origin_measures(f), min_flights)
     joined = card.join(mapped_airports(airports), on="iata_code", how="inner")
     return joined.select(
         "iata_code",

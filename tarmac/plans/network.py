@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.labels import DELAY_CLASSES
@@ -105,7 +105,7 @@ def flight_status_mix(f: DataFrame) -> DataFrame:
             )
         )
     )
-    denominator = F.sum("flights").over(_whole())
+    denominator = F.sum("flights").over(Window.partitionBy())
     return rows.select("position", "status", "flights", percent(F.col("flights"), denominator).alias("share_pct"))
 
 
@@ -126,9 +126,3 @@ def delay_category_distribution(f: DataFrame) -> DataFrame:
             )
         )
     )
-
-
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tarmac.functions.labels import parse_number
-from tarmac.operators.ranking import combine_single_rows
 
 # Valid cancellation reason codes.
 REASON_CODES = ("A", "B", "C", "D")
@@ -32,12 +31,16 @@ def _mark_known(raw: DataFrame, column: str, lookup: DataFrame, flag: str) -> Da
 def raw_flight_quality(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Per raw column: rows, nulls and values that break the column's rule; plus a repeats row ``*``.
 
-    The code lookups are deduplicated before joining, so each flight row joins
-    at most one code and no row is multiplied.
+    The flights are first collapsed to distinct rows with their number of
+    copies (one shuffle, combined map-side), and every count is a sum of
+    copies over those rows, so the per-column counts and the repeat count
+    come from the same single pass.  The code lookups are deduplicated before
+    joining, so no row is multiplied.
     """
     columns = flights.columns
     types = {f.name: f.dataType for f in flights.schema.fields}
-    marked = _mark_known(flights, "AIRLINE", airlines, "__airline_known")
+    distinct = deduplicated_flights(flights)
+    marked = _mark_known(distinct, "AIRLINE", airlines, "__airline_known")
     marked = _mark_known(marked, "ORIGIN_AIRPORT", airports, "__origin_known")
     marked = _mark_known(marked, "DESTINATION_AIRPORT", airports, "__destination_known")
 
@@ -69,34 +72,27 @@ def raw_flight_quality(flights: DataFrame, airlines: DataFrame, airports: DataFr
             return ~F.col("__destination_known")
         return F.lit(False)
 
+    def copies_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0).cast("long"))
+
     counts = marked.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(n).isNull()).alias(f"null_{i}") for i, n in enumerate(columns)],
-        *[F.count_if(F.col(n).isNotNull() & broken(n)).alias(f"bad_{i}") for i, n in enumerate(columns)],
+        F.coalesce(F.sum("copies"), F.lit(0).cast("long")).alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        *[copies_where(F.col(n).isNull()).alias(f"null_{i}") for i, n in enumerate(columns)],
+        *[copies_where(F.col(n).isNotNull() & broken(n)).alias(f"bad_{i}") for i, n in enumerate(columns)],
     )
-    per_column = counts.select(
-        F.col("rows"),
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(n).alias("column_name"),
-                        F.col(f"null_{i}").alias("null_count"),
-                        F.col(f"bad_{i}").alias("bad_count"),
-                    )
-                    for i, n in enumerate(columns)
-                ]
-            )
-        ),
-    ).select("column_name", "rows", "null_count", "bad_count")
-    distinct_rows = flights.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    repeats = combine_single_rows(counts.select("rows"), distinct_rows).select(
-        F.lit("*").alias("column_name"),
-        "rows",
-        F.lit(0).cast("long").alias("null_count"),
-        (F.col("rows") - F.col("distinct_rows")).alias("bad_count"),
+    entries = [
+        F.struct(F.lit(n).alias("column_name"), F.col(f"null_{i}").alias("null_count"), F.col(f"bad_{i}").alias("bad_count"))
+        for i, n in enumerate(columns)
+    ]
+    entries.append(
+        F.struct(
+            F.lit("*").alias("column_name"),
+            F.lit(0).cast("long").alias("null_count"),
+            (F.col("rows") - F.col("distinct_rows")).alias("bad_count"),
+        )
     )
-    return per_column.unionByName(repeats)
+    return counts.select("rows", F.inline(F.array(*entries))).select("column_name", "rows", "null_count", "bad_count")
 
 
 def deduplicated_flights(flights: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.labels import route_label
+from tarmac.operators.filters import min_volume
 from tarmac.operators.measures import route_reliability, summarize, with_rates
 from tarmac.operators.ranking import arg_extreme, scale_to_max, top_k
 
@@ -15,7 +16,7 @@ PAIR = ("origin_airport", "destination_airport")
 def route_scorecard(f: DataFrame, min_flights: int = 50) -> DataFrame:
     """Directed routes with at least ``min_flights`` flights: volume, rates, delay, distance, reliability."""
     card = summarize(f, list(PAIR), ["flights", "on_time", "cancellations", "avg_arr", "avg_dist"])
-    card = with_rates(card).where(F.col("flights") >= min_flights)
+    card = min_volume(with_rates(card), min_flights)
     return card.select(
         *PAIR,
         route_label(*PAIR).alias("route"),
@@ -89,8 +90,6 @@ def route_volumes(f: DataFrame) -> DataFrame:
 def top_corridors(volumes: DataFrame, k: int = 30) -> DataFrame:
     """The ``k`` busiest directed pairs with a line opacity scaled to the busiest."""
     top = top_k(volumes, k, [("flights", True), ("origin_airport", False), ("destination_airport", False)])
-    from pyspark.sql import Window
-
     biggest = F.max("flights").over(Window.partitionBy())
     opacity = F.lit(0.15) + F.lit(0.65) * (F.col("flights") / biggest)
     return top.select("rank", *PAIR, "flights", opacity.alias("opacity"))

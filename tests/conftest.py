@@ -13,11 +13,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tarmac.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from tarmac.session import build_session
+
     session = build_session("local[4]", shuffle_partitions=4, app_name="tarmac-tests")
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -107,3 +107,53 @@ def test_departure_hour_shortcut_agrees_with_padded_text(spark):
             return -1
 
     assert got == [padded(v) for v in values]
+
+
+def test_format_scorecard(spark):
+    from tarmac.functions.formatting import format_scorecard
+
+    df = spark.createDataFrame([(1234567, 81.25, 4.44, 1.555, "X")], "n long, otp double, arr double, c double, name string")
+    row = format_scorecard(
+        df,
+        {"name": ("name", None), "n": ("n", "count"), "otp": ("otp", "percent1"), "arr": ("arr", "minutes"), "c": ("c", "percent2")},
+    ).first()
+    assert tuple(row) == ("X", "1,234,567", "81.2%", "4.4 min", "1.55%")
+    with pytest.raises(ValueError):
+        format_scorecard(df, {"n": ("n", "nope")})
+
+
+def test_otp_target_status_bands(spark):
+    from tarmac.plans.airlines import otp_target_status
+
+    df = spark.createDataFrame([(59.9,), (60.0,), (79.9,), (80.0,), (None,)], "otp_pct double")
+    rows = otp_target_status(df, target=75.0).collect()
+    assert [(r.band, r.meets_target) for r in rows] == [(0, False), (1, False), (1, True), (2, True), (None, None)]
+
+
+def test_filters(spark):
+    from tarmac.operators import filters
+
+    df = spark.createDataFrame(
+        [(0, "A", 1, 3, 15.0, -180.0), (1, "B", 2, -1, 75.0, -50.0), (0, "A", 2, 24, 14.9, -50.1), (0, None, 1, 5, None, 0.0)],
+        "cancelled int, airline_name string, month int, dep_hour int, latitude double, longitude double",
+    )
+    assert filters.operated_flights(df).count() == 3
+    assert filters.cancelled_flights(df).count() == 1
+    assert filters.slice_flights(df, airline="A", month=2).count() == 1
+    assert filters.slice_flights(df).count() == 4
+    assert filters.valid_hours(df).count() == 3
+    assert filters.drop_incomplete(df, ["airline_name", "latitude"]).count() == 3
+    assert filters.within_bounds(df).count() == 2
+    assert filters.min_volume(spark.createDataFrame([(5,), (4,)], "flights long"), 5).count() == 1
+
+
+def test_cause_matrix_long_form(spark):
+    from tarmac.plans.airlines import airline_cause_matrix
+
+    df = spark.createDataFrame(
+        [("X", 10.0, 0.0, 5.0, 0.0, 1.0), ("X", 0.0, 0.0, 0.0, 0.0, 0.0)],
+        "airline_name string, airline_delay double, weather_delay double, late_aircraft_delay double, "
+        "air_system_delay double, security_delay double",
+    )
+    rows = {r.cause: r.minutes for r in airline_cause_matrix(df, long=True).collect()}
+    assert rows == {"airline": 5.0, "weather": 0.0, "late_aircraft": 2.5, "air_system": 0.0, "security": 0.5}
