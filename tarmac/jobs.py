@@ -282,11 +282,11 @@ def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corridor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.corridor_segments(top_corridors(spark, data_dir), geo_airports(spark, data_dir))
+    return geo.corridor_segments(prepared(spark, data_dir), _airports(spark, data_dir))
 
 
 def corridor_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.corridor_airports(geo_airports(spark, data_dir), corridor_endpoints(spark, data_dir))
+    return geo.corridor_airports(prepared(spark, data_dir), _airports(spark, data_dir))
 
 
 # Delays

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.filters import drop_incomplete, min_volume, within_bounds
-from tarmac.operators.ranking import arg_extreme, scale_to_max
+from tarmac.operators.ranking import arg_extreme, scale_to_max, top_k
 from tarmac.plans.airports import airport_details, origin_measures
 
 # Mainland map box, edges included.
@@ -72,25 +72,71 @@ def state_rollup(layer: DataFrame) -> DataFrame:
     )
 
 
-def corridor_segments(corridors: DataFrame, layer: DataFrame) -> DataFrame:
-    """Corridors whose both ends are on the map, with both ends' coordinates.
+def corridor_ends(f: DataFrame, airports: DataFrame, min_flights: int = 200) -> DataFrame:
+    """Every directed pair with its flights and the map status of both ends, from one pass over the flights.
 
-    The corridor cut and its opacity scaling happen before this filter, so
-    fewer corridors than were cut may remain.
+    The flights are counted once per (origin, destination).  Each pair then
+    becomes two endpoint records; a window per airport gives every record its
+    airport's departures (the flights of all pairs leaving it), the map lookup
+    is joined by airport, and a regroup by pair brings both ends together.
+    An end is mapped when it is a map-layer airport: inside the box, both
+    coordinates known, and at least ``min_flights`` departures.  Windows and
+    joins run on pair rows, whose number is bounded by the airports, not by
+    the flights.
     """
-    ends = layer.select("iata_code", "latitude", "longitude")
-    o = ends.select(
-        F.col("iata_code").alias("origin_airport"),
-        F.col("latitude").alias("origin_latitude"),
-        F.col("longitude").alias("origin_longitude"),
+    pairs = f.groupBy("origin_airport", "destination_airport").agg(F.count(F.lit(1)).alias("flights"))
+    ends = pairs.select(
+        "origin_airport",
+        "destination_airport",
+        "flights",
+        F.explode(
+            F.array(
+                F.struct(F.lit("o").alias("side"), F.col("origin_airport").alias("iata_code")),
+                F.struct(F.lit("d").alias("side"), F.col("destination_airport").alias("iata_code")),
+            )
+        ).alias("end"),
+    ).select("origin_airport", "destination_airport", "flights", "end.side", "end.iata_code")
+    departures = F.sum(F.when(F.col("side") == "o", F.col("flights"))).over(Window.partitionBy("iata_code"))
+    ends = ends.select("*", F.coalesce(departures, F.lit(0)).alias("departures"))
+    located = ends.join(mapped_airports(airports).select("iata_code", "city", "latitude", "longitude"), "iata_code", "left")
+    mapped = F.col("latitude").isNotNull() & (F.col("departures") >= min_flights)
+
+    def side(name: str, value) -> F.Column:
+        return F.max(F.when(F.col("side") == name, value))
+
+    return located.groupBy("origin_airport", "destination_airport").agg(
+        F.max("flights").alias("flights"),
+        *[
+            side(s, v).alias(f"{prefix}_{n}")
+            for s, prefix in (("o", "origin"), ("d", "destination"))
+            for n, v in (
+                ("mapped", mapped),
+                ("city", F.col("city")),
+                ("latitude", F.col("latitude")),
+                ("longitude", F.col("longitude")),
+                ("departures", F.col("departures")),
+            )
+        ],
     )
-    d = ends.select(
-        F.col("iata_code").alias("destination_airport"),
-        F.col("latitude").alias("destination_latitude"),
-        F.col("longitude").alias("destination_longitude"),
+
+
+def _top_corridor_ends(f: DataFrame, airports: DataFrame, k: int, min_flights: int) -> DataFrame:
+    known = corridor_ends(f, airports, min_flights).where(
+        F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull()
     )
-    joined = corridors.join(o, on="origin_airport", how="inner").join(d, on="destination_airport", how="inner")
-    return joined.select(
+    top = top_k(known, k, [("flights", True), ("origin_airport", False), ("destination_airport", False)])
+    opacity = F.lit(0.15) + F.lit(0.65) * (F.col("flights") / F.max("flights").over(Window.partitionBy()))
+    return top.select("*", opacity.alias("opacity"))
+
+
+def corridor_segments(f: DataFrame, airports: DataFrame, k: int = 30, min_flights: int = 200) -> DataFrame:
+    """The ``k`` busiest corridors whose both ends are map-layer airports, with both ends' coordinates.
+
+    The cut to ``k`` and the opacity scaling come first, so fewer than ``k``
+    corridors may remain.
+    """
+    top = _top_corridor_ends(f, airports, k, min_flights)
+    return top.where(F.col("origin_mapped") & F.col("destination_mapped")).select(
         "rank",
         "origin_airport",
         "destination_airport",
@@ -103,8 +149,24 @@ def corridor_segments(corridors: DataFrame, layer: DataFrame) -> DataFrame:
     )
 
 
-def corridor_airports(layer: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Map-layer airports that end one of the corridors."""
-    return layer.join(endpoints, on="iata_code", how="left_semi").select(
-        "iata_code", "city", "latitude", "longitude", "flights"
-    )
+def corridor_airports(f: DataFrame, airports: DataFrame, k: int = 30, min_flights: int = 200) -> DataFrame:
+    """Map-layer airports at either end of the ``k`` busiest corridors, with coordinates and departures."""
+    top = _top_corridor_ends(f, airports, k, min_flights)
+    ends = top.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.col(f"{p}_airport").alias("iata_code"),
+                        F.col(f"{p}_mapped").alias("mapped"),
+                        F.col(f"{p}_city").alias("city"),
+                        F.col(f"{p}_latitude").alias("latitude"),
+                        F.col(f"{p}_longitude").alias("longitude"),
+                        F.col(f"{p}_departures").alias("flights"),
+                    )
+                    for p in ("origin", "destination")
+                ]
+            )
+        ).alias("end")
+    ).select("end.*")
+    return ends.where(F.col("mapped")).drop("mapped").distinct()
