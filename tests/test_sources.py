@@ -123,3 +123,18 @@ def test_prepared_table_is_partitioned(spark, sf001):
     stored = jobs.prepare_flights(spark, sf001)
     plan = stored.where(F.col("month") == 3)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "month" in plan
+
+
+def test_interrupted_month_write_leaves_no_partial_month(spark, sf001):
+    from tarmac.sources.tables import read_airlines, read_flights
+
+    raw, lookup = read_flights(spark, sf001), read_airlines(spark, sf001)
+    path = os.path.join(tempfile.mkdtemp(prefix="months-"), "prepared")
+    sinks.load_months(raw, lookup, path, [(2015, 1), (2015, 2)])
+    before = sorted(tuple(r) for r in sinks.read_prepared(spark, path).collect())
+    # Leftovers of a write that stopped before its commit: a staging folder and a temporary folder.
+    for leftover in (".spark-staging-0000", "_temporary/0/_temporary/attempt_0"):
+        _write(os.path.join(path, leftover, "year=2015", "month=1", "part-0.parquet"), "not parquet")
+    assert sorted(tuple(r) for r in sinks.read_prepared(spark, path).collect()) == before
+    sinks.load_month(raw, lookup, path, 2015, 1)
+    assert sorted(tuple(r) for r in sinks.read_prepared(spark, path).collect()) == before
