@@ -115,7 +115,13 @@ def deduplicated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_args(spark: SparkSession, data_dir: str, purpose: str) -> dict:
-    return {"source_dir": data_dir, "file_glob": "flights.parquet", "state_dir": tables.fresh_location(spark, purpose)}
+    """Watch the flights table: its folder of parts, or the single file among the other tables."""
+    path = tables.table_path(data_dir, "flights")
+    if os.path.isdir(path):
+        source = {"source_dir": path, "file_glob": "*.parquet"}
+    else:
+        source = {"source_dir": data_dir, "file_glob": "flights.parquet"}
+    return {**source, "state_dir": tables.fresh_location(spark, purpose)}
 
 
 def stream_network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
