@@ -50,14 +50,16 @@ def write_text(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("errorifexists").text(path)
 
 
-def write_prepared(prepared: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_prepared(prepared: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store prepared flights as Parquet partitioned by year and month.
 
     Later queries that filter on year or month read only those folders, and
     filters on other columns are pushed into the Parquet scan.  There is no
     shuffle before the write: each task writes the months its rows fall in,
     which for a feed in rough date order is one or two, and a busy month is
-    spread over many tasks instead of landing on one.
+    spread over many tasks instead of landing on one.  By default the path
+    must not exist yet; ``mode="overwrite"`` replaces only the year-month
+    parts present in ``prepared`` (dynamic partition overwrite).
     """
     (
         prepared.write.mode(mode)

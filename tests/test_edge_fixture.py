@@ -38,6 +38,7 @@ def _row(month, dow, carrier, origin, dest, sched, dep, arr, dist, cancelled, di
     return flight(**values)
 
 
+# Made-up flights for the test; carriers, airports and numbers are invented.
 _ROWS = [
     _row(1, 1, "AA", "XXA", "XXB", 5, -2.0, -5.0, "100", 0, 0, None, None),
     _row(1, 2, "AA", "XXA", "XXB", 930, 10.0, 15.0, "100", 0, 0, None, (15, 0, 0, 0, 0)),

@@ -22,6 +22,7 @@ def empty(spark, lookup):
 
 @pytest.fixture(scope="module")
 def one_flight(spark, lookup):
+    # A made-up flight for the test.
     rows = [flight(MONTH=7, DAY_OF_WEEK=3, ORIGIN_AIRPORT="XXA", DESTINATION_AIRPORT="XXB", ARRIVAL_DELAY=5.0,
                    DEPARTURE_DELAY=1.0, CANCELLED=0, DIVERTED=0, SCHEDULED_DEPARTURE=800, DISTANCE="10")]
     return prepare_flights(flights_frame(spark, rows), lookup)

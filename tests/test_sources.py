@@ -26,6 +26,7 @@ def _write(path: str, text: str) -> str:
 
 def test_flight_csv_by_header_with_tokens(spark):
     folder = tempfile.mkdtemp(prefix="flight-csv-")
+    # A made-up raw feed for the test, with tokens, junk and quoted fields.
     header = ("extra,distance,Airline,YEAR,MONTH,DAY_OF_WEEK,ORIGIN_AIRPORT,DESTINATION_AIRPORT,SCHEDULED_DEPARTURE,"
               "DEPARTURE_DELAY,ARRIVAL_DELAY,CANCELLED,DIVERTED,CANCELLATION_REASON,AIRLINE_DELAY,WEATHER_DELAY,"
               "LATE_AIRCRAFT_DELAY,AIR_SYSTEM_DELAY,SECURITY_DELAY")
