@@ -74,6 +74,20 @@ def summarize(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Da
     return keyed.groupBy(*keys).agg(*[measure(m) for m in measures])
 
 
+def stable_mean(c: str) -> Column:
+    """Aggregate: plain mean of a double column, summed in ascending order.
+
+    Floating-point sums depend on their order, and Spark's order follows the
+    partitioning.  Folding the sorted values makes the mean the same on any
+    cluster layout.  Meant for second-level means over scorecard rows (one
+    per carrier, airport, route or state), whose number is bounded by the
+    lookups, never for flight rows.
+    """
+    values = F.array_sort(F.collect_list(F.col(c)))
+    folded = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+    return F.try_divide(folded, F.size(values))
+
+
 def otp_pct(places: int = 1) -> Column:
     """On-time percent from ``on_time`` and ``flights``, rounded half to even."""
     rounder = r1 if places == 1 else r2

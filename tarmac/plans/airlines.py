@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.formatting import format_scorecard
 from tarmac.functions.labels import first_word
 from tarmac.functions.rounding import r1, r2
-from tarmac.operators.measures import CAUSES, carrier_reliability, summarize, with_rates
+from tarmac.operators.measures import CAUSES, carrier_reliability, stable_mean, summarize, with_rates
 from tarmac.operators.ranking import arg_extreme, rank_rows
 
 CAUSE_MEANS = tuple(f"avg_{c}" for c, _ in CAUSES)
@@ -37,8 +37,8 @@ def airline_summary(scorecard: DataFrame) -> DataFrame:
         F.max("otp_pct").alias("best_otp"),
         first_word(arg_extreme("airline_name", "otp_pct", "airline_name", largest=False)).alias("worst_carrier"),
         F.min("otp_pct").alias("worst_otp"),
-        F.avg("otp_pct").alias("mean_otp_pct"),
-        F.avg("avg_arr").alias("mean_avg_arr"),
+        stable_mean("otp_pct").alias("mean_otp_pct"),
+        stable_mean("avg_arr").alias("mean_avg_arr"),
         F.coalesce(F.sum("flights"), F.lit(0).cast("long")).alias("total_flights"),
     )
 

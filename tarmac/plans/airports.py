@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.labels import airport_label
 from tarmac.operators.filters import min_volume
-from tarmac.operators.measures import summarize, with_rates
+from tarmac.operators.measures import stable_mean, summarize, with_rates
 from tarmac.operators.ranking import arg_extreme, rank_rows, scale_to_max, top_k
 
 
@@ -66,7 +66,7 @@ def airport_summary(scorecard: DataFrame) -> DataFrame:
         F.max("otp_pct").alias("best_otp"),
         arg_extreme("iata_code", "avg_dep", "iata_code").alias("worst_delay_airport"),
         F.max("avg_dep").alias("worst_avg_dep"),
-        F.avg("otp_pct").alias("mean_otp_pct"),
+        stable_mean("otp_pct").alias("mean_otp_pct"),
         F.coalesce(F.sum("flights"), F.lit(0).cast("long")).alias("total_flights"),
     )
 
@@ -76,7 +76,7 @@ def state_delay_ranking(scorecard: DataFrame, k: int = 20) -> DataFrame:
     states = (
         scorecard.where(F.col("state").isNotNull())
         .groupBy("state")
-        .agg(F.count(F.lit(1)).alias("airports"), F.avg("avg_dep").alias("avg_dep"))
+        .agg(F.count(F.lit(1)).alias("airports"), stable_mean("avg_dep").alias("avg_dep"))
     )
     return top_k(states, k, [("avg_dep", True), ("state", False)]).select("rank", "state", "airports", "avg_dep")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.filters import drop_incomplete, min_volume, within_bounds
+from tarmac.operators.measures import stable_mean
 from tarmac.operators.ranking import arg_extreme, scale_to_max, top_k
 from tarmac.plans.airports import airport_details, origin_measures
 
@@ -65,8 +66,8 @@ def state_rollup(layer: DataFrame) -> DataFrame:
         .groupBy("state")
         .agg(
             F.count(F.lit(1)).alias("airports"),
-            F.avg("avg_dep").alias("avg_dep"),
-            F.avg("otp_pct").alias("otp_pct"),
+            stable_mean("avg_dep").alias("avg_dep"),
+            stable_mean("otp_pct").alias("otp_pct"),
             F.sum("flights").alias("flights"),
         )
     )

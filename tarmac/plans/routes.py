@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.labels import route_label
 from tarmac.operators.filters import min_volume
-from tarmac.operators.measures import route_reliability, summarize, with_rates
+from tarmac.operators.measures import route_reliability, stable_mean, summarize, with_rates
 from tarmac.operators.ranking import arg_extreme, scale_to_max, top_k
 
 PAIR = ("origin_airport", "destination_airport")
@@ -39,7 +39,7 @@ def route_summary(scorecard: DataFrame) -> DataFrame:
         F.max("otp_pct").alias("best_otp"),
         arg_extreme("route", "avg_arr", *PAIR).alias("most_delayed_route"),
         F.max("avg_arr").alias("most_delayed_avg_arr"),
-        F.avg("avg_dist").alias("mean_avg_dist"),
+        stable_mean("avg_dist").alias("mean_avg_dist"),
     )
 
 

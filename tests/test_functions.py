@@ -157,3 +157,19 @@ def test_cause_matrix_long_form(spark):
     )
     rows = {r.cause: r.minutes for r in airline_cause_matrix(df, long=True).collect()}
     assert rows == {"airline": 5.0, "weather": 0.0, "late_aircraft": 2.5, "air_system": 0.0, "security": 0.5}
+
+
+def test_stable_mean_ignores_partitioning(spark):
+    from tarmac.operators.measures import stable_mean
+
+    values = [(0.1 * i + 1e-7 * (i % 13),) for i in range(2000)] + [(None,)]
+    df = spark.createDataFrame(values, "x double")
+    means = {df.repartition(n).agg(stable_mean("x")).first()[0] for n in (1, 3, 8, 17)}
+    assert len(means) == 1
+    ordered = sorted(v for (v,) in values if v is not None)
+    acc = 0.0
+    for v in ordered:
+        acc += v
+    assert means.pop() == acc / len(ordered)
+    empty = spark.createDataFrame([], "x double").agg(stable_mean("x")).first()[0]
+    assert empty is None
