@@ -10,6 +10,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
     Adaptive execution coalesces small shuffle partitions (the scorecards are
     small) and splits skewed ones (a hub airport or dominant carrier).
+    Streaming state lives in RocksDB, on local disk with changelog
+    checkpoints, because the streams keep a row per key for as long as late
+    flights may arrive and that state should not sit on the JVM heap.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -19,6 +22,11 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if master:
         builder = builder.master(master)
