@@ -18,7 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators.ranking import rank_rows
+from tarmac.operators.ranking import limit_rows, rank_rows
 from tarmac.plans import (
     airlines,
     airports,
@@ -79,25 +79,36 @@ def incremental_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_dataset_files(
     spark: SparkSession, data_dir: str, dataset: str = "Route Intelligence", max_rows: int = 1000
 ) -> DataFrame:
-    """Write a capped download dataset as CSV and JSON Lines; return the CSV read back with a position."""
+    """Write a capped download dataset as CSV and JSON Lines; return the CSV read back with a position.
+
+    The dataset is computed once and stored as Parquet beside the downloads;
+    both files are written from that stored copy, in the dataset's order.
+    """
     frame = exports.export_dataset(prepared(spark, data_dir), _airports(spark, data_dir), dataset, max_rows)
+    order = exports.DATASETS[dataset][2]
     folder = tables.fresh_location(spark, "export")
+    stored_path = os.path.join(folder, "dataset")
+    frame.write.mode("errorifexists").parquet(stored_path)
+    stored = limit_rows(spark.read.parquet(stored_path), order)
+    small = bool(max_rows and max_rows > 0)
     csv_path, json_path = os.path.join(folder, "csv"), os.path.join(folder, "json")
-    small = max_rows and max_rows > 0
-    sinks.write_csv(frame, csv_path, single_file=bool(small))
-    sinks.write_json_lines(frame, json_path, single_file=bool(small))
+    sinks.write_csv(stored, csv_path, single_file=small)
+    sinks.write_json_lines(stored, json_path, single_file=small)
     back = spark.read.schema(frame.schema).option("header", True).option("escape", '"').csv(csv_path)
     if "position" not in back.columns:
         # Part files are not read back in order; the dataset's own order gives the position.
-        order = exports.DATASETS[dataset][2]
         back = rank_rows(back, order, name="position")
     return back
 
 
 def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Executive summary row; also writes it as a plain-text report."""
-    report = findings.executive_report(prepared(spark, data_dir))
-    sinks.write_text(findings.executive_report_text(report), tables.fresh_location(spark, "executive-report"))
+    """Executive summary row, stored once; also written from the stored row as a plain-text report."""
+    folder = tables.fresh_location(spark, "executive-report")
+    findings.executive_report(prepared(spark, data_dir)).write.mode("errorifexists").parquet(
+        os.path.join(folder, "summary")
+    )
+    report = spark.read.parquet(os.path.join(folder, "summary"))
+    sinks.write_text(findings.executive_report_text(report), os.path.join(folder, "text"))
     return report
 
 

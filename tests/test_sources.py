@@ -139,3 +139,13 @@ def test_interrupted_month_write_leaves_no_partial_month(spark, sf001):
     assert sorted(tuple(r) for r in sinks.read_prepared(spark, path).collect()) == before
     sinks.load_month(raw, lookup, path, 2015, 1)
     assert sorted(tuple(r) for r in sinks.read_prepared(spark, path).collect()) == before
+
+
+def test_uncapped_export_keeps_dataset_order(spark, sf01):
+    back = jobs.export_dataset_files(spark, sf01, dataset="Monthly Trends", max_rows=0)
+    rows = sorted(back.collect(), key=lambda r: r.position)
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r.year, r.month) for r in rows]
+    assert keys == sorted(keys)
+    expected = jobs.export_monthly(spark, sf01)
+    assert same_rows([tuple(r)[1:] for r in back.collect()], [tuple(r) for r in expected.collect()]) is None
