@@ -75,24 +75,28 @@ def read_risks(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, from ``spark.checkpoint.dir``.
 
-    On a local master with no folder configured, a fresh temporary folder is
-    made and registered, so local runs and tests work unchanged.  On a cluster
-    the setting must name shared storage; a node-local folder would be lost
-    with its executor.
+    When the setting is present it is used as given.  Otherwise the
+    SparkContext's checkpoint folder is used if one was set earlier in this
+    application; failing that, on a local master only, a fresh temporary
+    folder becomes the checkpoint folder, so local runs and tests work
+    unchanged.  On a cluster the setting must name shared storage; a
+    node-local folder would be lost with its executor.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
     import tempfile
 
-    local = tempfile.mkdtemp(prefix="tarmac-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
+    return sc.getCheckpointDir()
 
 
 def fresh_location(spark: SparkSession, purpose: str) -> str:
