@@ -36,3 +36,26 @@ def test_airports_join_after_aggregation(spark, sf001):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     # The lookup join sits above the aggregate, so it sees one row per airport.
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["key_findings", "executive_report", "raw_flight_quality", "corridor_segments", "corridor_airports", "network_kpis"],
+)
+def test_flights_read_once(spark, sf001, name):
+    if name == "executive_report":
+        from tarmac.plans import findings
+
+        df = findings.executive_report(jobs.prepared(spark, sf001))
+    else:
+        df = getattr(jobs, name)(spark, sf001)
+    plan = _final_plan(df)
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "flights.parquet" in line]
+    assert len(scans) == 1, plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
