@@ -313,6 +313,10 @@ def delay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.delay_kpis(prepared(spark, data_dir))
 
 
+def delay_kpis_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delays.delay_kpis_by_slice(prepared(spark, data_dir))
+
+
 def delay_cause_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.delay_cause_share(prepared(spark, data_dir))
 

@@ -53,6 +53,38 @@ def delay_kpis(f: DataFrame, airline: str | None = None, month: int | None = Non
     )
 
 
+def delay_kpis_by_slice(f: DataFrame) -> DataFrame:
+    """The delay headline for every carrier and month filter at once, including "all".
+
+    One pass over operated flights with grouping sets (carrier and month,
+    carrier, month, everything).  A null ``airline_name`` or ``month`` means
+    every carrier or every month; both are never null in a prepared slice,
+    so the meaning is unambiguous.  Each row equals ``delay_kpis`` with that
+    filter, so a filtered view is a lookup instead of a new job; a filter
+    with no operated flights has no row (``delay_kpis`` gives its empty
+    headline).
+    """
+    operated = operated_flights(f).where(F.col("airline_name").isNotNull() & F.col("month").isNotNull())
+    sets = [["airline_name", "month"], ["airline_name"], ["month"], []]
+    g = operated.groupingSets(sets, "airline_name", "month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("arrival_delay").alias("avg_arr"),
+        mean_percent(F.col("arrival_delay") > 15).alias("pct_over_15"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c, _ in CAUSES],
+    )
+    top = top_labelled([(F.col(c), label) for c, label in CAUSES])
+    return g.select(
+        "airline_name",
+        "month",
+        "flights",
+        "avg_arr",
+        "pct_over_15",
+        top["label"].alias("top_cause"),
+        F.coalesce(percent(top["value"], _cause_total()), F.lit(0.0)).alias("top_cause_pct"),
+        _cause_total().alias("total_cause_minutes"),
+    )
+
+
 def delay_cause_share(f: DataFrame, airline: str | None = None, month: int | None = None) -> DataFrame:
     """Five rows: total minutes per cause and percent of all cause minutes (0 on a zero total)."""
     sums = _cause_minutes(sliced_flights(f, airline, month))

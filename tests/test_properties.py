@@ -88,3 +88,11 @@ def test_rounding_matches_numpy_and_python(spark, values):
         assert row.a == np.rint(v * 10.0) / 10.0 + 0.0
         assert row.b == np.rint(v * 100.0) / 100.0 + 0.0
         assert row.c == round(v, 2) + 0.0
+
+
+def test_delay_slices_equal_filtered_headlines(prepared):
+    slices = {(r.airline_name, r.month): tuple(r)[2:] for r in delays.delay_kpis_by_slice(prepared).collect()}
+    name = prepared.where("cancelled = 0").select("airline_name").first()[0]
+    for airline, month in ((None, None), (name, None), (None, 7), (name, 7)):
+        expected = tuple(delays.delay_kpis(prepared, airline=airline, month=month).first())
+        assert same_rows([slices[(airline, month)]], [expected]) is None
