@@ -58,9 +58,11 @@ def stream_daily_carrier_otp(
     """Per flight date and carrier code: flights, on-time flights and on-time percent, late rows included."""
     raw = stream_source(spark, source_dir, file_glob, max_files_per_trigger)
     prepared = prepare_flights(raw, airlines, extra_columns=("DAY",))
+    # An impossible date gives a null date instead of stopping the stream.
+    midnight = F.try_make_timestamp_ntz(F.col("year"), F.col("month"), F.col("day"), F.lit(0), F.lit(0), F.lit(0))
     dated = prepared.select(
-        F.make_date("year", "month", "day").alias("flight_date"),
-        F.to_timestamp_ntz(F.make_date("year", "month", "day")).alias("event_time"),
+        midnight.cast("date").alias("flight_date"),
+        midnight.alias("event_time"),
         "airline",
         "otp_flag",
     )
