@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as that SQL run in DuckDB.
+"""Each query with reference SQL returns exactly the same rows as that SQL run in DuckDB.
 
 Run over the deliberately dirty tables: nulls, NaN, junk text, repeated rows,
 repeated lookup keys and codes missing from the lookups.
@@ -40,5 +40,5 @@ def test_query_matches_reference_sql(spark, odd, duck, name):
     expected_columns = [d[0] for d in cursor.description]
     expected = cursor.fetchall()
     assert [c.lower() for c in result.columns] == [c.lower() for c in expected_columns]
-    problem = same_rows([tuple(r) for r in result.collect()], expected)
+    problem = same_rows([tuple(r) for r in result.collect()], expected, rel=0.0)
     assert problem is None, problem
