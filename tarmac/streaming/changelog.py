@@ -5,7 +5,8 @@ checkpoint folder with the source offsets.  Each micro-batch emits only the
 groups it changed (update mode), and ``foreachBatch`` writes them to their own
 ``batch_id=N`` folder.  A batch that is replayed after a failure rewrites the
 same folder with the same rows, so the table never counts a batch twice.
-The current result is, per key, the row from the highest batch.
+The current result is, per key, the row from the highest batch; a long log
+can be compacted into a snapshot so readers skip the batches it covers.
 """
 
 from __future__ import annotations
@@ -54,9 +55,59 @@ def run_changelog(aggregate: DataFrame, table_dir: str, checkpoint_dir: str, nam
     query.awaitTermination()
 
 
+def _snapshot_root(table_dir: str) -> str:
+    return table_dir.rstrip("/") + "-snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table_dir: str):
+    """The newest compacted snapshot as ``(upto, frame)``, or ``None``."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        snaps = spark.read.parquet(_snapshot_root(table_dir))
+    except AnalysisException:
+        return None
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None
+    return upto, snaps.where(F.col("upto") == upto).drop("upto")
+
+
+def _fold(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
+
+
 def latest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The current value of every key: its row from the highest batch."""
+    """The current value of every key: its row from the highest batch.
+
+    When the log has been compacted, the newest snapshot stands for every
+    batch up to it, and only later batch folders are read (partition pruning
+    on ``batch_id``).
+    """
     log = spark.read.parquet(table_dir)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
+    snapshot = _latest_snapshot(spark, table_dir)
+    if snapshot is None:
+        return _fold(log, keys)
+    upto, rows = snapshot
+    later = log.where(F.col("batch_id") > upto)
+    return _fold(rows.withColumn("batch_id", F.lit(upto)).unionByName(later), keys)
+
+
+def compact_changelog(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> int | None:
+    """Write the current value of every key as a snapshot covering all batches so far.
+
+    Returns the last batch the snapshot covers (``None`` for an empty log).
+    Batch folders are left in place; readers skip those the snapshot covers.
+    Run it between stream runs, or from a scheduled job, when the log has
+    grown long.
+    """
+    log = spark.read.parquet(table_dir)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None or upto < 0:
+        return None
+    current = latest_rows(spark, table_dir, keys)
+    target = os.path.join(_snapshot_root(table_dir), f"upto={upto}")
+    current.write.mode("ignore").parquet(target)
+    return upto

@@ -49,6 +49,11 @@ def test_network_kpis_survive_restart(spark, sf001, split_source):
     partial = streams.stream_network_kpis(spark, source, airlines, state, max_files_per_trigger=1).first()
     assert 0 < partial.flights < read_flights(spark, sf001).count()
     _arrive(spark, source, later)
+    # Compact the log between runs; later reads use the snapshot plus newer batches.
+    from tarmac.streaming.changelog import compact_changelog
+
+    covered = compact_changelog(spark, os.path.join(state, "changes"), ["airline", "origin_airport"])
+    assert covered is not None and covered >= 1
     final = streams.stream_network_kpis(spark, source, airlines, state, max_files_per_trigger=1)
     again = streams.stream_network_kpis(spark, source, airlines, state, max_files_per_trigger=1)
     batch = network.network_kpis(jobs.prepared(spark, sf001))
