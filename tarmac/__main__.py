@@ -36,7 +36,9 @@ def main(argv: list[str] | None = None) -> int:
 
     queries = _queries()
     if args.list:
-        print("\n".join(sorted(queries)))
+        for name in sorted(queries):
+            summary = (queries[name].__doc__ or "").strip().splitlines()
+            print(f"{name:32s} {summary[0] if summary else ''}")
         return 0
     if not args.query or not args.data_dir:
         parser.error("give a report name and a data folder (or --list)")

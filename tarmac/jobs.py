@@ -113,12 +113,14 @@ def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_flight_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: rows, nulls and values that break the column's rule; plus a repeats row ``*``."""
     return quality.raw_flight_quality(
         tables.read_flights(spark, data_dir), tables.read_airlines(spark, data_dir), _airports(spark, data_dir)
     )
 
 
 def deduplicated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct raw row with the number of copies that arrived."""
     return quality.deduplicated_flights(tables.read_flights(spark, data_dir))
 
 
@@ -136,18 +138,21 @@ def _stream_args(spark: SparkSession, data_dir: str, purpose: str) -> dict:
 
 
 def stream_network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process every flight file that has arrived and return the network KPI row so far."""
     return streams.stream_network_kpis(
         spark, airlines=tables.read_airlines(spark, data_dir), **_stream_args(spark, data_dir, "stream-kpis")
     )
 
 
 def stream_daily_carrier_otp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flight date and carrier code: flights, on-time flights and on-time percent, late rows included."""
     return streams.stream_daily_carrier_otp(
         spark, airlines=tables.read_airlines(spark, data_dir), **_stream_args(spark, data_dir, "stream-daily")
     )
 
 
 def stream_hourly_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding windows per origin airport: departures, operated ones and their mean departure delay."""
     return streams.stream_hourly_airport_delays(spark, **_stream_args(spark, data_dir, "stream-hourly"))
 
 
@@ -155,18 +160,22 @@ def stream_hourly_airport_delays(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: volume, punctuality, delays, cancellations, diversions, carriers, airports."""
     return network.network_kpis(prepared(spark, data_dir))
 
 
 def flight_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On time, delayed, cancelled and diverted counts with shares of their sum."""
     return network.flight_status_mix(prepared(spark, data_dir))
 
 
 def delay_category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operated flights per arrival-delay class, all five classes, empty ones as 0."""
     return network.delay_category_distribution(prepared(spark, data_dir))
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: best and worst carrier by rounded on-time rate and their gap, top cause, peak month."""
     return findings.key_findings(prepared(spark, data_dir))
 
 
@@ -174,38 +183,47 @@ def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier name over all flights: volume, rates, mean delays, reliability; ranked by on-time rate."""
     return airlines.airline_scorecard(prepared(spark, data_dir))
 
 
 def airline_otp_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers from worst to best on-time rate."""
     return airlines.airline_otp_leaderboard(prepared(spark, data_dir))
 
 
 def airline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row over a carrier scorecard: best and worst carrier, unweighted means, total flights."""
     return airlines.airline_summary(airline_scorecard(spark, data_dir))
 
 
 def airline_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers ranked by mean arrival delay (most delayed first) or by on-time rate."""
     return airlines.airline_ranking(airline_scorecard(spark, data_dir), by="avg_arr")
 
 
 def airline_cause_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier by cause matrix of mean delay minutes per flight, to one decimal."""
     return airlines.airline_cause_matrix(prepared(spark, data_dir))
 
 
 def airline_scorecard_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier scorecard rendered as report text, one line per carrier."""
     return airlines.airline_scorecard_display(airline_scorecard(spark, data_dir))
 
 
 def carrier_otp_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier on-time rate against a target, with a three-level band."""
     return airlines.carrier_otp_targets(prepared(spark, data_dir))
 
 
 def carrier_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier scorecard per year and month, with the change in on-time rate from the previous month."""
     return airlines.carrier_monthly_scorecard(prepared(spark, data_dir))
 
 
 def airline_month_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier by month matrix of cancellation rates; twelve columns, empty cells 0."""
     return airlines.airline_month_cancellations(prepared(spark, data_dir))
 
 
@@ -213,30 +231,37 @@ def airline_month_cancellations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def airport_scorecard(spark: SparkSession, data_dir: str, min_flights: int = 500) -> DataFrame:
+    """Origin airports with at least ``min_flights`` departures, with airport details; ranked by on-time rate."""
     return airports.airport_scorecard(prepared(spark, data_dir), _airports(spark, data_dir), min_flights)
 
 
 def airport_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row over qualifying airports: count, best on-time and most delayed airport, means, total."""
     return airports.airport_summary(airport_scorecard(spark, data_dir))
 
 
 def state_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 states whose qualifying airports have the highest mean departure delay, per airport."""
     return airports.state_delay_ranking(airport_scorecard(spark, data_dir))
 
 
 def least_delayed_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 qualifying airports with the lowest mean departure delay."""
     return airports.least_delayed_airports(airport_scorecard(spark, data_dir))
 
 
 def most_delayed_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 qualifying airports with the highest mean departure delay."""
     return airports.most_delayed_airports(airport_scorecard(spark, data_dir))
 
 
 def busiest_airports_otp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time rate of the 20 busiest airports, worst first, against a target."""
     return airports.busiest_airports_otp(airport_scorecard(spark, data_dir))
 
 
 def airport_volume_vs_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and mean departure delay of the 60 busiest airports, with a bubble size."""
     return airports.airport_volume_vs_delay(airport_scorecard(spark, data_dir))
 
 
@@ -244,42 +269,52 @@ def airport_volume_vs_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_scorecard(spark: SparkSession, data_dir: str, min_flights: int = 50) -> DataFrame:
+    """Directed routes with at least ``min_flights`` flights: volume, rates, delay, distance, reliability."""
     return routes.route_scorecard(prepared(spark, data_dir), min_flights)
 
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row over qualifying routes: count, most punctual and most delayed route, mean distance."""
     return routes.route_summary(route_scorecard(spark, data_dir))
 
 
 def most_punctual_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 routes with the highest rounded on-time rate."""
     return routes.most_punctual_routes(route_scorecard(spark, data_dir))
 
 
 def most_delayed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 routes with the highest mean arrival delay."""
     return routes.most_delayed_routes(route_scorecard(spark, data_dir))
 
 
 def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 routes with the most flights."""
     return routes.busiest_routes(route_scorecard(spark, data_dir))
 
 
 def most_reliable_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 routes with the highest reliability index."""
     return routes.most_reliable_routes(route_scorecard(spark, data_dir))
 
 
 def sample_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of up to 200 qualifying routes, without replacement."""
     return routes.sample_routes(route_scorecard(spark, data_dir))
 
 
 def route_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per directed airport pair, every pair, cancelled flights included."""
     return routes.route_volumes(prepared(spark, data_dir))
 
 
 def top_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 busiest directed pairs with a line opacity scaled to the busiest."""
     return routes.top_corridors(route_volumes(spark, data_dir))
 
 
 def corridor_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct airport codes at either end of the given corridors."""
     return routes.corridor_endpoints(top_corridors(spark, data_dir))
 
 
@@ -287,22 +322,27 @@ def corridor_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_airports(spark: SparkSession, data_dir: str, min_flights: int = 200, metric: str = "avg_dep") -> DataFrame:
+    """Origin airports on the map with at least ``min_flights`` departures, a chosen metric and a bubble size."""
     return geo.geo_airports(prepared(spark, data_dir), _airports(spark, data_dir), min_flights, metric)
 
 
 def geo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row over the map layer: count, most delayed, most punctual and busiest airport."""
     return geo.geo_summary(geo_airports(spark, data_dir))
 
 
 def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state of the map layer: airports, unweighted mean delay and on-time rate, total departures."""
     return geo.state_rollup(geo_airports(spark, data_dir))
 
 
 def corridor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 busiest corridors whose both ends are map-layer airports, with both ends' coordinates."""
     return geo.corridor_segments(prepared(spark, data_dir), _airports(spark, data_dir))
 
 
 def corridor_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map-layer airports at either end of the 30 busiest corridors, with coordinates and departures."""
     return geo.corridor_airports(prepared(spark, data_dir), _airports(spark, data_dir))
 
 
@@ -310,38 +350,47 @@ def corridor_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: flights, mean delay, share over 15 minutes, top cause with its share, total cause minutes."""
     return delays.delay_kpis(prepared(spark, data_dir))
 
 
 def delay_kpis_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay headline for every carrier and month filter at once, including "all"."""
     return delays.delay_kpis_by_slice(prepared(spark, data_dir))
 
 
 def delay_cause_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five rows: total minutes per cause and percent of all cause minutes (0 on a zero total)."""
     return delays.delay_cause_share(prepared(spark, data_dir))
 
 
 def delay_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Causes by descending minutes with scaled minutes, hours and cumulative percent."""
     return delays.delay_pareto(prepared(spark, data_dir))
 
 
 def delay_causes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes of each cause per operated flight, by carrier."""
     return delays.delay_causes_by_airline(prepared(spark, data_dir))
 
 
 def delay_causes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes of each cause per operated flight, by calendar month."""
     return delays.delay_causes_by_month(prepared(spark, data_dir))
 
 
 def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operated flights and mean arrival delay by scheduled departure hour (unknown hour left out)."""
     return delays.delay_by_hour(prepared(spark, data_dir))
 
 
 def delay_severity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier: shares beyond 15, 60 and 120 minutes and a weighted severity index, ranked."""
     return delays.delay_severity_index(prepared(spark, data_dir))
 
 
 def operating_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted carrier names with at least one operated flight: the valid carrier filter values."""
     return delays.operating_airlines(prepared(spark, data_dir))
 
 
@@ -349,26 +398,32 @@ def operating_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cancellation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: cancellations, their rate, weather and carrier shares, and the month with most of them."""
     return cancellations.cancellation_kpis(prepared(spark, data_dir))
 
 
 def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled flights by decoded reason (A-D only) with shares among them, largest first."""
     return cancellations.cancellation_reasons(prepared(spark, data_dir))
 
 
 def cancellations_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations and rate per carrier, lowest rate first."""
     return cancellations.cancellations_by_airline(prepared(spark, data_dir))
 
 
 def cancellations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations and rate per calendar month."""
     return cancellations.cancellations_by_month(prepared(spark, data_dir))
 
 
 def cancellations_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations and rate per day of the week."""
     return cancellations.cancellations_by_weekday(prepared(spark, data_dir))
 
 
 def cancellation_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations by carrier, then by reason (unknown is ``Other``), with percent of parent."""
     return cancellations.cancellation_hierarchy(prepared(spark, data_dir))
 
 
@@ -376,30 +431,37 @@ def cancellation_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: flights, unrounded on-time percent and mean arrival delay over all flights."""
     return trends.monthly_overview(prepared(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: volume, on-time and cancellation rates, mean arrival delay."""
     return trends.monthly_trend(prepared(spark, data_dir))
 
 
 def quarterly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter label: volume, on-time and cancellation rates, mean arrival delay."""
     return trends.quarterly_trend(prepared(spark, data_dir))
 
 
 def weekday_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekday with its full name: volume, on-time rate, cancellations, delay; against a target."""
     return trends.weekday_trend(prepared(spark, data_dir))
 
 
 def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scheduled departure hour (unknown left out, 24 kept): flights, on-time, delay, rate."""
     return trends.hourly_trend(prepared(spark, data_dir))
 
 
 def seasonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four seasons in calendar order; a season without flights has null measures."""
     return trends.seasonal_trend(prepared(spark, data_dir))
 
 
 def month_weekday_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by weekday mean arrival delay, one decimal; seven weekday columns, empty cells null."""
     return trends.month_weekday_delay(prepared(spark, data_dir))
 
 
@@ -407,26 +469,32 @@ def month_weekday_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier code and name: volume, rates, mean delays and four cause means (no security)."""
     return exports.export_airlines(prepared(spark, data_dir))
 
 
 def export_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin airport: volume, rates and mean departure delay, with name, city and state when known."""
     return exports.export_airports(prepared(spark, data_dir), _airports(spark, data_dir))
 
 
 def export_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every directed route, busiest first, with volume, rates, mean delay and distance."""
     return exports.export_routes(prepared(spark, data_dir))
 
 
 def export_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier and month of operated flights: volume, mean delays and the five cause means."""
     return exports.export_delays(prepared(spark, data_dir))
 
 
 def export_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled flights counted by carrier, origin, month and reason label, largest first."""
     return exports.export_cancellations(prepared(spark, data_dir))
 
 
 def export_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and month with season and quarter labels: volume, rates and mean delays."""
     return exports.export_monthly(prepared(spark, data_dir))
 
 
@@ -434,24 +502,30 @@ def export_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each risk with ``score = L * I``, a bubble ``size`` and a ``high_risk`` flag."""
     return risks.risk_scores(tables.read_risks(spark, data_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, operated flights: exact count and approximate p50, p90 and p99 of arrival delay."""
     return approx.approx_delay_quantiles(prepared(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw carrier code: exact rows and approximate distinct tails, routes and flight numbers."""
     return approx.approx_distinct_counts(tables.read_flights(spark, data_dir))
 
 
 def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports ranked by weighted PageRank over routes, weights being flight counts."""
     return network_graph.airport_hub_rank(tables.read_flights(spark, data_dir))
 
 
 def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's connected part of the network (direction ignored) and the part's size."""
     return network_graph.route_network_components(tables.read_flights(spark, data_dir))
 
 
 def airport_two_leg_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin of an operated route: airports reachable nonstop and with at most one connection."""
     return network_graph.airport_two_leg_reach(prepared(spark, data_dir))
