@@ -303,6 +303,11 @@ def sample_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.sample_routes(route_scorecard(spark, data_dir))
 
 
+def route_carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's share of the flights on every directed route, with its rank on the route."""
+    return routes.route_carrier_share(prepared(spark, data_dir))
+
+
 def route_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights per directed airport pair, every pair, cancelled flights included."""
     return routes.route_volumes(prepared(spark, data_dir))

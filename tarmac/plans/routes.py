@@ -82,6 +82,25 @@ def sample_routes(scorecard: DataFrame, n: int = 200, seed: int = 42) -> DataFra
     return picked.select(*PAIR, "route", "flights", "avg_dist", "avg_arr", scale_to_max("flights", 20, 4).alias("size"))
 
 
+def route_carrier_share(f: DataFrame) -> DataFrame:
+    """Each carrier's share of the flights on every directed route, with its rank on the route.
+
+    Flights are counted per (route, carrier) first; the share and rank then
+    come from a window partitioned by route over those counts, so a busy
+    route holds one row per carrier, never its flights.
+    """
+    keys = [*PAIR, "airline_name"]
+    counts = summarize(f, keys, ["flights"])
+    route = Window.partitionBy(*PAIR)
+    ranked = Window.partitionBy(*PAIR).orderBy(F.col("flights").desc(), F.col("airline_name").asc())
+    return counts.select(
+        *keys,
+        "flights",
+        (F.col("flights") / F.sum("flights").over(route) * F.lit(100.0)).alias("share_pct"),
+        F.row_number().over(ranked).alias("carrier_rank"),
+    )
+
+
 def route_volumes(f: DataFrame) -> DataFrame:
     """Flights per directed airport pair, every pair, cancelled flights included."""
     return summarize(f, list(PAIR), ["flights"])

@@ -96,3 +96,15 @@ def test_delay_slices_equal_filtered_headlines(prepared):
     for airline, month in ((None, None), (name, None), (None, 7), (name, 7)):
         expected = tuple(delays.delay_kpis(prepared, airline=airline, month=month).first())
         assert same_rows([slices[(airline, month)]], [expected]) is None
+
+
+def test_route_carrier_shares_add_up(prepared):
+    rows = routes.route_carrier_share(prepared).collect()
+    by_route = {}
+    for r in rows:
+        by_route.setdefault((r.origin_airport, r.destination_airport), []).append(r)
+    for members in by_route.values():
+        assert sum(m.share_pct for m in members) == pytest.approx(100.0)
+        assert sorted(m.carrier_rank for m in members) == list(range(1, len(members) + 1))
+    volumes = {(r.origin_airport, r.destination_airport): r.flights for r in routes.route_volumes(prepared).collect()}
+    assert {k: sum(m.flights for m in v) for k, v in by_route.items()} == volumes
