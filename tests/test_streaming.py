@@ -81,3 +81,26 @@ def test_hourly_windows_cover_each_row_three_times(spark, sf001):
     assert result.agg(F.sum("flights")).first()[0] == 3 * raw.count()
     lengths = result.select(((F.unix_timestamp(F.col("window_end").cast("timestamp")) - F.unix_timestamp(F.col("window_start").cast("timestamp"))) / 3600).alias("h")).distinct().collect()
     assert [r.h for r in lengths] == [3.0]
+
+
+def test_hourly_windows_survive_restart(spark, sf001, split_source):
+    import duckdb
+
+    from tarmac.plans.reference_sql import reference_sql
+
+    root, first, later = split_source
+    source = tempfile.mkdtemp(prefix="watched-hourly-", dir=root)
+    for sub in sorted(os.listdir(first)):
+        for name in os.listdir(os.path.join(first, sub)):
+            if name.endswith(".parquet"):
+                with open(os.path.join(first, sub, name), "rb") as s, open(os.path.join(source, f"{sub}-{name}"), "wb") as d:
+                    d.write(s.read())
+    state = tempfile.mkdtemp(prefix="state-hourly-", dir=root)
+    streams.stream_hourly_airport_delays(spark, source, state, max_files_per_trigger=1).count()
+    _arrive(spark, source, later)
+    result = streams.stream_hourly_airport_delays(spark, source, state, max_files_per_trigger=1)
+    con = duckdb.connect()
+    for t in ("flights", "airlines", "airports", "risks"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
+    expected = con.execute(reference_sql("stream_hourly_airport_delays")).fetchall()
+    assert same_rows([tuple(r) for r in result.collect()], expected, rel=0.0) is None
