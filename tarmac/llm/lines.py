@@ -37,18 +37,10 @@ def kept_text(lines: Column, runs: Column) -> Column:
     return F.array_join(F.flatten(F.transform(runs, lambda r: F.slice(lines, r["first"] + 1, r["n"]))), "\n")
 
 
-def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """Which lines each document keeps.
-
-    A line whose key (see :func:`line_key`) has at least ``min_chars`` characters and
-    occurs in at least ``min_docs`` documents is dropped everywhere but in the
-    largest ``doc_id`` that holds it, where all its copies stay.  Takes ``doc_id,
-    text`` (other columns are ignored) and returns ``doc_id, n_lines, n_dropped,
-    kept_sha256, keep``, one row per input row.  Rows that share a ``doc_id`` count
-    as one document; rows without one are not counted and keep all their lines.
-    """
+def with_kept_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+    """``(doc, lines, n_dropped, keep)``: each row of ``docs`` as a struct, its lines and the runs it keeps."""
     shared_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("version"), F.struct("*").alias("doc"))
     keys = F.transform(text_lines(), lambda line: line_key(line))
     hashed = F.transform(
         keys,
@@ -56,7 +48,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
             F.char_length(k) >= min_chars, F.struct(F.xxhash64(k).alias("h1"), F.xxhash64(F.lit(1), k).alias("h2"), i.alias("line"))
         ),
     )
-    long_lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "version", F.explode(hashed).alias("key"))
+    long_lines = rows.where(F.col("doc_id").isNotNull()).select("doc_id", "version", F.explode(hashed).alias("key"))
     long_lines = long_lines.where(F.col("key").isNotNull()).select("doc_id", "version", "key.*")
     ranged = long_lines.repartitionByRange("h1", "h2", "doc_id").sortWithinPartitions("h1", "h2", "doc_id", "line")
     # The ranges already hold the lines of a document together, so this needs no further shuffle.
@@ -65,22 +57,40 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     common = common.where(F.col("n_docs") >= min_docs).checkpoint()
     dropped = long_lines.join(common, ["h1", "h2"]).where(F.col("doc_id") < F.col("keeper"))
     dropped = dropped.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("line")).alias("dropped"))
-
-    joined = docs.join(dropped, ["doc_id", "version"], "left").select(
-        "doc_id", text_lines().alias("lines"), F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped")
+    joined = rows.join(dropped, ["doc_id", "version"], "left").select(
+        "doc", text_lines().alias("lines"), F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped")
     )
-    # The gaps between dropped lines, with the end of the text as a last dropped line.
-    ends = F.concat("dropped", F.array(F.size("lines")))
+
     def before(i: Column) -> Column:
         return F.when(i == 0, F.lit(0)).otherwise(F.get("dropped", i - 1) + 1)
 
-    runs = F.filter(
-        F.transform(ends, lambda end, i: F.struct(before(i).alias("first"), (end - before(i)).alias("n"))), lambda r: r["n"] > 0
-    )
-    return joined.withColumn("keep", runs).select(
-        "doc_id",
+    # The gaps between dropped lines, with the end of the text as a last dropped line.
+    ends = F.concat("dropped", F.array(F.size("lines")))
+    gaps = F.transform(ends, lambda end, i: F.struct(before(i).alias("first"), (end - before(i)).alias("n")))
+    return joined.select("doc", "lines", F.size("dropped").alias("n_dropped"), F.filter(gaps, lambda r: r["n"] > 0).alias("keep"))
+
+
+def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
+    """Which lines each document keeps.
+
+    A line whose key (see :func:`line_key`) has at least ``min_chars`` characters and
+    occurs in at least ``min_docs`` documents is dropped everywhere but in the
+    largest ``doc_id`` that holds it, where all its copies stay.  Takes ``doc_id,
+    text`` (other columns are ignored) and returns ``doc_id, n_lines, n_dropped,
+    kept_sha256, keep``, one row per input row.  Rows that share a ``doc_id`` count
+    as one document; rows without one are not counted and keep all their lines.
+    """
+    return with_kept_lines(docs.select("doc_id", "text"), min_chars, min_docs).select(
+        "doc.doc_id",
         F.size("lines").cast("long").alias("n_lines"),
-        F.size("dropped").cast("long").alias("n_dropped"),
+        F.col("n_dropped").cast("long").alias("n_dropped"),
         F.sha2(kept_text(F.col("lines"), F.col("keep")), 256).alias("kept_sha256"),
         "keep",
     )
+
+
+def without_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
+    """The rows of ``docs``, all columns included, with the lines of :func:`drop_common_lines` taken out of ``text``."""
+    kept = F.when(F.col("n_dropped") > 0, kept_text(F.col("lines"), F.col("keep"))).otherwise(F.col("doc.text"))
+    columns = [(kept if c.lower() == "text" else F.col("doc")[c]).alias(c) for c in docs.columns]
+    return with_kept_lines(docs, min_chars, min_docs).select(*columns)

@@ -16,6 +16,8 @@ from tarmac.llm.mixing import mix_sources
 from tarmac.llm.near import near_duplicates
 from tarmac.llm.privacy import find_personal_data
 from tarmac.llm.quality import quality_rules
+from tarmac.llm.substrings import repeated_word_passages
+from tarmac.llm.suffixes import repeated_byte_strings
 from tarmac.llm.tokens import token_counts
 from tarmac.sources.tables import fresh_location, read_table
 
@@ -59,3 +61,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents whose five-word shingles are at least 80 percent alike."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the words of 35-word passages that occur more than once."""
+    return repeated_word_passages(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the bytes of 200-byte strings that occur more than once."""
+    return repeated_byte_strings(read_table(spark, data_dir, "documents"))
