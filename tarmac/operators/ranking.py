@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.sources.tables import shared_dir
+
 
 def order_columns(by: Sequence[tuple[str, bool]]) -> list[Column]:
     """``(column, descending)`` pairs as sort expressions; nulls sort last."""
@@ -26,6 +28,25 @@ def rank_rows(df: DataFrame, by: Sequence[tuple[str, bool]], name: str = "rank")
     return df.select(F.row_number().over(window).alias(name), *df.columns)
 
 
+def number_rows(df: DataFrame, by: Sequence[tuple[str, bool]], name: str = "rank", start: int = 1) -> DataFrame:
+    """Like :func:`rank_rows` for any number of rows: no task sees more than its part of the order.
+
+    The rows are sorted into ranges, one per partition, and stored in the checkpoint
+    folder; a row's number is its place in its partition plus the rows of the
+    partitions before.
+    """
+    shared_dir(df.sparkSession)
+    place = F.monotonically_increasing_id()  # partition << 33 | place
+    ranged = df.orderBy(*order_columns(by)).select(place.alias("_place"), *df.columns).checkpoint()
+    partition = F.shiftright("_place", 33).alias("_partition")
+    counts = ranged.groupBy(partition).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_partition")) - F.col("_n") + start
+    # One row per partition, so its size is bounded by the shuffle partitions.
+    offsets = F.broadcast(counts.select("_partition", before.alias("_before")))
+    in_partition = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return ranged.select("*", partition).join(offsets, "_partition").select((F.col("_before") + in_partition).alias(name), *df.columns)
+
+
 def top_k(df: DataFrame, k: int, by: Sequence[tuple[str, bool]], name: str = "rank") -> DataFrame:
     """The first ``k`` rows in the given order, numbered from 1."""
     return rank_rows(df.orderBy(*order_columns(by)).limit(k), by, name)
