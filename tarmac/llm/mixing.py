@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,20 +100,20 @@ def mix_sources(docs: DataFrame, total_share: float = 1.5, max_repeat: float = 2
         F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.ceil(F.col("n_docs") / GROUP)).alias("chunk"),
     )
 
-    def round_group(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
-        first = group.iloc[0]
-        rng = np.random.default_rng([seed, int(first["chunk"]), int(first["size"]), len(group)])
-        share = settle(group["size"].to_numpy(np.float64), group["share"].to_numpy(np.float64), rng)
-        group["copies"] += share == 1
-        group["share"] = np.where(share == 1, 0.0, share)
-        group["chunk"] //= GROUP
+    def round_group(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("size", "descending"), ("doc_id", "ascending")])
+        size, share, copies, chunk = (group.column(c).to_numpy() for c in ("size", "share", "copies", "chunk"))
+        rng = np.random.default_rng([seed, int(chunk[0]), int(size[0]), len(size)])
+        share = settle(size.astype(np.float64), share, rng)
+        new = {"copies": copies + (share == 1), "share": np.where(share == 1, 0.0, share), "chunk": chunk // GROUP}
+        for name, values in new.items():
+            group = group.set_column(group.schema.get_field_index(name), name, pa.array(values))
         return group
 
     done, chunks = [], largest or 1
     while chunks > 1 or not done:
         chunks = math.ceil(chunks / GROUP)
-        rows = rows.groupBy("source", "chunk").applyInPandas(round_group, rows.schema).checkpoint()
+        rows = rows.groupBy("source", "chunk").applyInArrow(round_group, rows.schema).checkpoint()
         done.append(rows.where(F.col("share") == 0))
         rows = rows.where(F.col("share") > 0)
     last = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(1 << 30)) / float(1 << 30) < F.col("share")
