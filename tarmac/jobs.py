@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators.ranking import limit_rows, rank_rows
 from tarmac.plans import (
@@ -76,13 +77,14 @@ def incremental_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_prepared(spark, path)
 
 
-def export_dataset_files(
-    spark: SparkSession, data_dir: str, dataset: str = "Route Intelligence", max_rows: int = 1000
+def write_dataset_files(
+    spark: SparkSession, data_dir: str, dataset: str = "Route Intelligence", max_rows: int = 0
 ) -> DataFrame:
-    """Write a capped download dataset as CSV and JSON Lines; return the CSV read back with a position.
+    """Write a download dataset as CSV and JSON Lines; return the CSV read back with a position.
 
     The dataset is computed once and stored as Parquet beside the downloads;
-    both files are written from that stored copy, in the dataset's order.
+    both are written from that stored copy as part files whose names follow the
+    dataset's order.  ``max_rows`` cuts it to its first rows; 0 keeps all.
     """
     frame = exports.export_dataset(prepared(spark, data_dir), _airports(spark, data_dir), dataset, max_rows)
     order = exports.DATASETS[dataset][2]
@@ -90,10 +92,9 @@ def export_dataset_files(
     stored_path = os.path.join(folder, "dataset")
     frame.write.mode("errorifexists").parquet(stored_path)
     stored = limit_rows(spark.read.parquet(stored_path), order)
-    small = bool(max_rows and max_rows > 0)
     csv_path, json_path = os.path.join(folder, "csv"), os.path.join(folder, "json")
-    sinks.write_csv(stored, csv_path, single_file=small)
-    sinks.write_json_lines(stored, json_path, single_file=small)
+    sinks.write_csv(stored, csv_path)
+    sinks.write_json_lines(stored, json_path)
     back = spark.read.schema(frame.schema).option("header", True).option("escape", '"').csv(csv_path)
     if "position" not in back.columns:
         # Part files are not read back in order; the dataset's own order gives the position.
@@ -101,6 +102,16 @@ def export_dataset_files(
     return back
 
 
+def export_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 1,000 routes of the route dataset as CSV and JSON Lines, read back from the CSV."""
+    return write_dataset_files(spark, data_dir, "Route Intelligence", max_rows=1000)
+
+
+def export_dataset_files_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete cancellation dataset as ordered CSV and JSON Lines part files, read back from the CSV."""
+    return write_dataset_files(spark, data_dir, "Cancellation Report")
+
+
 def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executive summary row, stored once; also written from the stored row as a plain-text report."""
     folder = tables.fresh_location(spark, "executive-report")
@@ -127,33 +138,37 @@ def deduplicated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams
 
 
-def _stream_args(spark: SparkSession, data_dir: str, purpose: str) -> dict:
-    """Watch the flights table: its folder of parts, or the single file among the other tables."""
+def _stream_args(spark: SparkSession, data_dir: str, purpose: str, state_dir: str | None) -> dict:
+    """Watch the flights table: its folder of parts, or the single file among the other tables.
+
+    A stream called again with the same ``state_dir`` goes on where it stopped; without
+    one it starts anew.
+    """
     path = tables.table_path(data_dir, "flights")
-    if os.path.isdir(path):
+    if tables.is_folder(spark, path):
         source = {"source_dir": path, "file_glob": "*.parquet"}
     else:
         source = {"source_dir": data_dir, "file_glob": "flights.parquet"}
-    return {**source, "state_dir": tables.fresh_location(spark, purpose)}
+    return {**source, "state_dir": state_dir or tables.fresh_location(spark, purpose)}
 
 
-def stream_network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_network_kpis(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Process every flight file that has arrived and return the network KPI row so far."""
     return streams.stream_network_kpis(
-        spark, airlines=tables.read_airlines(spark, data_dir), **_stream_args(spark, data_dir, "stream-kpis")
+        spark, airlines=tables.read_airlines(spark, data_dir), **_stream_args(spark, data_dir, "stream-kpis", state_dir)
     )
 
 
-def stream_daily_carrier_otp(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_carrier_otp(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per flight date and carrier code: flights, on-time flights and on-time percent, late rows included."""
     return streams.stream_daily_carrier_otp(
-        spark, airlines=tables.read_airlines(spark, data_dir), **_stream_args(spark, data_dir, "stream-daily")
+        spark, airlines=tables.read_airlines(spark, data_dir), **_stream_args(spark, data_dir, "stream-daily", state_dir)
     )
 
 
-def stream_hourly_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_airport_delays(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Sliding windows per origin airport: departures, operated ones and their mean departure delay."""
-    return streams.stream_hourly_airport_delays(spark, **_stream_args(spark, data_dir, "stream-hourly"))
+    return streams.stream_hourly_airport_delays(spark, **_stream_args(spark, data_dir, "stream-hourly", state_dir))
 
 
 # Network
@@ -202,6 +217,16 @@ def airline_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return airlines.airline_ranking(airline_scorecard(spark, data_dir), by="avg_arr")
 
 
+def airline_ranking_by_otp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers ranked by on-time rate, once from the best and once from the worst."""
+    return airlines.airline_ranking_by_otp(airline_scorecard(spark, data_dir))
+
+
+def airline_cause_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes per flight of every carrier and delay cause, one row each."""
+    return airlines.airline_cause_means(prepared(spark, data_dir))
+
+
 def airline_cause_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier by cause matrix of mean delay minutes per flight, to one decimal."""
     return airlines.airline_cause_matrix(prepared(spark, data_dir))
@@ -354,9 +379,20 @@ def corridor_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 # Delays
 
 
-def delay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_kpis(spark: SparkSession, data_dir: str, airline: str | None = None, month: int | None = None) -> DataFrame:
     """One row: flights, mean delay, share over 15 minutes, top cause with its share, total cause minutes."""
-    return delays.delay_kpis(prepared(spark, data_dir))
+    return delays.delay_kpis(prepared(spark, data_dir), airline, month)
+
+
+def delay_kpis_sliced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The July delay headline of the first operating carrier, and of the same name with a blank added.
+
+    Names are compared exactly, so the second choice normally has no flights.
+    """
+    flights = prepared(spark, data_dir)
+    name = delays.operated_flights(flights).agg(F.min("airline_name").alias("name")).where(F.col("name").isNotNull())
+    choices = name.select(F.explode(F.array("name", F.concat("name", F.lit(" ")))).alias("airline"), F.lit(7).alias("month"))
+    return delays.delay_kpis_for(flights, choices)
 
 
 def delay_kpis_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,8 +89,8 @@ def weighted_pagerank(
         scores = _cut(scores)
         largest = scores.agg(F.max("change")).first()[0]
         if largest is not None and largest < tolerance:
-            break
-    return scores.select("node", "score")
+            return scores.select("node", "score")
+    raise RuntimeError(f"scores still change by {largest} after {max_iterations} iterations; wanted {tolerance}")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, check_every: int = 4) -> DataFrame:

@@ -58,17 +58,23 @@ def airline_ranking(scorecard: DataFrame, by: str = "avg_arr") -> DataFrame:
     return rank_rows(cols, RANKINGS[by])
 
 
-def airline_cause_matrix(f: DataFrame, long: bool = False) -> DataFrame:
-    """Carrier by cause matrix of mean delay minutes per flight, to one decimal.
+def airline_ranking_by_otp(scorecard: DataFrame) -> DataFrame:
+    """The carriers in both orders of on-time rate; ``best_first`` tells which, ``rank`` the place in it."""
+    orders = (airline_ranking(scorecard, by).withColumn("best_first", F.lit(by == "otp_pct")) for by in ("otp_pct", "otp_pct_ascending"))
+    best, worst = orders
+    both = best.unionByName(worst)
+    return both.select("best_first", *[c for c in both.columns if c != "best_first"])
 
-    ``long=True`` gives one row per carrier and cause (``cause``, ``minutes``)
-    instead of one column per cause.
-    """
-    names = [c[: -len("_delay")] for c, _ in CAUSES]
-    wide = f.groupBy("airline_name").agg(*[r1(F.avg(c)).alias(n) for (c, _), n in zip(CAUSES, names)])
-    if not long:
-        return wide
-    return wide.unpivot("airline_name", names, "cause", "minutes")
+
+def airline_cause_matrix(f: DataFrame) -> DataFrame:
+    """Carrier by cause matrix of mean delay minutes per flight, to one decimal."""
+    return f.groupBy("airline_name").agg(*[r1(F.avg(c)).alias(c[: -len("_delay")]) for c, _ in CAUSES])
+
+
+def airline_cause_means(f: DataFrame) -> DataFrame:
+    """One row per carrier and cause with the unrounded mean minutes per flight."""
+    wide = f.groupBy("airline_name").agg(*[F.avg(c).alias(label) for c, label in CAUSES])
+    return wide.unpivot("airline_name", [F.col(f"`{label}`") for _, label in CAUSES], "cause", "avg_minutes")
 
 
 # On-time bands: lower bounds (inclusive) of the middle and top band.

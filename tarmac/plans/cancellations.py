@@ -83,9 +83,11 @@ def cancellation_hierarchy(f: DataFrame) -> DataFrame:
         f.where(F.col("cancelled") == 1)
         .select("airline_name", cancel_description("cancellation_reason", other="Other").alias("reason"))
         .where(F.col("airline_name").isNotNull())
+        .groupBy("airline_name", "reason")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     tree = leaves.rollup("airline_name", "reason").agg(
-        F.count(F.lit(1)).alias("cancellations"), F.grouping_id().alias("level")
+        F.sum("n").alias("cancellations"), F.grouping_id().alias("level")
     )
     tree = tree.where(F.col("level") < 3)
     carrier_total = F.max(F.when(F.col("level") == 1, F.col("cancellations"))).over(Window.partitionBy("airline_name"))

@@ -58,20 +58,28 @@ def delay_kpis_by_slice(f: DataFrame) -> DataFrame:
 
     One pass over operated flights with grouping sets (carrier and month,
     carrier, month, everything).  A null ``airline_name`` or ``month`` means
-    every carrier or every month; both are never null in a prepared slice,
-    so the meaning is unambiguous.  Each row equals ``delay_kpis`` with that
+    every carrier or every month; flights whose own carrier or month is missing
+    count in those rows only.  Each row equals ``delay_kpis`` with that
     filter, so a filtered view is a lookup instead of a new job; a filter
     with no operated flights has no row (``delay_kpis`` gives its empty
     headline).
     """
-    operated = operated_flights(f).where(F.col("airline_name").isNotNull() & F.col("month").isNotNull())
+    # The sets multiply one small row per carrier and month, not the flights.
+    small = operated_flights(f).groupBy("airline_name", "month").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("arrival_delay").alias("arr"),
+        F.count_if(F.col("arrival_delay") > 15).alias("late"),
+        *[F.sum(c).alias(c) for c, _ in CAUSES],
+    )
     sets = [["airline_name", "month"], ["airline_name"], ["month"], []]
-    g = operated.groupingSets(sets, "airline_name", "month").agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.avg("arrival_delay").alias("avg_arr"),
-        mean_percent(F.col("arrival_delay") > 15).alias("pct_over_15"),
+    g = small.groupingSets(sets, "airline_name", "month").agg(
+        F.sum("n").alias("flights"),
+        F.try_divide(F.sum("arr"), F.sum("n")).alias("avg_arr"),
+        (F.try_divide(F.sum("late"), F.sum("n")) * F.lit(100.0)).alias("pct_over_15"),
         *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c, _ in CAUSES],
+        *[(F.grouping(c) == 0).alias(f"own_{c}") for c in ("airline_name", "month")],
     )
+    g = g.where(~(F.col("own_airline_name") & F.col("airline_name").isNull()) & ~(F.col("own_month") & F.col("month").isNull()))
     top = top_labelled([(F.col(c), label) for c, label in CAUSES])
     return g.select(
         "airline_name",
@@ -85,6 +93,14 @@ def delay_kpis_by_slice(f: DataFrame) -> DataFrame:
     )
 
 
+def delay_kpis_for(f: DataFrame, choices: DataFrame) -> DataFrame:
+    """The delay headline for each chosen ``(airline, month)``; a choice without flights gives the empty headline."""
+    slices = delay_kpis_by_slice(f).withColumnsRenamed({"airline_name": "_name", "month": "_month"})
+    joined = choices.join(slices, (F.col("airline") == F.col("_name")) & (F.col("month") == F.col("_month")), "left")
+    empty = {"flights": 0, "top_cause": CAUSES[0][1], "top_cause_pct": 0.0, "total_cause_minutes": 0.0}
+    return joined.drop("_name", "_month").fillna(empty)
+
+
 def delay_cause_share(f: DataFrame, airline: str | None = None, month: int | None = None) -> DataFrame:
     """Five rows: total minutes per cause and percent of all cause minutes (0 on a zero total)."""
     sums = _cause_minutes(sliced_flights(f, airline, month))

@@ -135,26 +135,28 @@ def executive_report(f: DataFrame) -> DataFrame:
 
 
 def executive_report_text(report: DataFrame) -> DataFrame:
-    """The executive summary as plain-text report lines, figures to two decimals."""
-
-    def fixed(c: str) -> F.Column:
-        return F.coalesce(F.call_function("format_number", F.col(c), F.lit("0.00")), F.lit("n/a"))
-
-    def text(c: str) -> F.Column:
-        return F.coalesce(F.col(c).cast("string"), F.lit("n/a"))
-
-    lines = [
-        F.lit("FLIGHT PUNCTUALITY EXECUTIVE REPORT"),
-        F.concat(F.lit("Total flights           : "), F.call_function("format_number", F.col("flights"), F.lit("#,##0"))),
-        F.concat(F.lit("Carriers                : "), text("airlines")),
-        F.concat(F.lit("Origin airports         : "), text("airports")),
-        F.concat(F.lit("On-time performance     : "), fixed("otp_pct"), F.lit("%")),
-        F.concat(F.lit("Cancellation rate       : "), fixed("cancel_pct"), F.lit("%")),
-        F.concat(F.lit("Mean arrival delay      : "), fixed("avg_arr"), F.lit(" min")),
-        F.concat(F.lit("Mean departure delay    : "), fixed("avg_dep"), F.lit(" min")),
-        F.concat(F.lit("Best carrier            : "), text("best_carrier")),
-        F.concat(F.lit("Worst carrier           : "), text("worst_carrier")),
-        F.concat(F.lit("Peak delay month        : "), text("peak_month")),
-        F.concat(F.lit("Top delay cause         : "), text("top_cause"), F.lit(" ("), fixed("top_cause_pct"), F.lit("%)")),
-    ]
-    return report.select(F.concat_ws("\n", *lines).alias("report"))
+    """The executive summary as a short text of three paragraphs, figures to two decimals."""
+
+    def number(c: str, places: int = 2) -> F.Column:
+        return F.coalesce(F.format_number(F.col(c), places), F.lit("unknown"))
+
+    def name(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit("unknown"))
+
+    volume = F.format_string(
+        "%s flights by %s airlines left from %s airports.", number("flights", 0), number("airlines", 0), number("airports", 0)
+    )
+    punctuality = F.format_string(
+        "%s percent of them arrived on time and %s percent were cancelled. Flights that operated left %s minutes late "
+        "and arrived %s minutes late on average. Arrivals were latest in %s.",
+        *(number(c) for c in ("otp_pct", "cancel_pct", "avg_dep", "avg_arr")),
+        name("peak_month"),
+    )
+    reasons = F.format_string(
+        "%s was the most punctual carrier and %s the least. The largest share of delay minutes, %s percent, is put down to: %s.",
+        name("best_carrier"),
+        name("worst_carrier"),
+        number("top_cause_pct"),
+        name("top_cause"),
+    )
+    return report.select(F.concat_ws("\n\n", volume, punctuality, reasons).alias("report"))

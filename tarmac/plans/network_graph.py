@@ -24,14 +24,16 @@ def route_edges(flights: DataFrame, origin: str = "ORIGIN_AIRPORT", destination:
     )
 
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+def airport_nodes(flights: DataFrame) -> DataFrame:
+    """Every airport named as an origin or a destination, also where the other end is unknown."""
+    ends = F.array("ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
+    return flights.select(F.explode(ends).alias("node")).where(F.col("node").isNotNull()).distinct()
 
 
 def airport_hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Airports ranked by weighted PageRank over routes, weights being flight counts."""
     edges = route_edges(flights)
-    scores = weighted_pagerank(_nodes(edges), edges, damping=damping, tolerance=tolerance)
+    scores = weighted_pagerank(airport_nodes(flights), edges, damping=damping, tolerance=tolerance)
     named = scores.select(F.col("node").alias("iata_code"), "score")
     ranked = rank_rows(named, [("score", True), ("iata_code", False)], name="position")
     return ranked.select("iata_code", "score", "position")
@@ -43,7 +45,7 @@ def route_network_components(flights: DataFrame) -> DataFrame:
     A part is named by its smallest airport code.
     """
     edges = route_edges(flights)
-    labels = connected_components(_nodes(edges), edges)
+    labels = connected_components(airport_nodes(flights), edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, on="component").select(F.col("node").alias("iata_code"), "component", "size")
 

@@ -1,20 +1,21 @@
 """Reading the raw CSV feeds by header name.
 
 Columns are found by their header names, whatever their order and whatever
-extra columns a file carries; names match without regard to case.  Files
-read together must share one header layout.  Fields are read as text first
-and typed afterwards, so a bad value becomes null instead of failing the job.
+extra columns a file carries; names match without regard to case.  Each file
+is read by its own header.  Fields are read as text first and typed afterwards, so a bad value becomes null instead of failing the job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.labels import parse_number
-from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, RAW_FLIGHT_TYPES
+from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, RAW_FLIGHT_TYPES, hadoop_path
 
 # Field values that stand for a missing value in the raw feeds.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "#N/A")
@@ -35,10 +36,31 @@ OPTIONAL_FLIGHT_COLUMNS = frozenset(
 )
 
 
-def _read_text(spark: SparkSession, paths: str | Sequence[str], multiline: bool) -> DataFrame:
+def _first_line(spark: SparkSession, path: str) -> str | None:
+    jvm = spark.sparkContext._jvm
+    fs, target = hadoop_path(spark, path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(target)
+    stream = fs.open(target)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def _by_header(spark: SparkSession, paths: str | Sequence[str], multiline: bool) -> list[DataFrame]:
+    """The files as text columns, one frame for each header that occurs among them."""
+    groups: dict[str, list[str]] = {}
+    for file in sorted(spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles()):
+        header = _first_line(spark, unquote(file))
+        if header is not None:
+            groups.setdefault(header, []).append(unquote(file))
+    if not groups:
+        raise ValueError(f"no file with a header in {paths}")
     reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
@@ -47,7 +69,7 @@ def _read_text(spark: SparkSession, paths: str | Sequence[str], multiline: bool)
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
     )
-    return reader.csv(paths if isinstance(paths, str) else list(paths))
+    return [reader.csv(group) for group in groups.values()]
 
 
 def _untokened(c: Column, tokens: Sequence[str]) -> Column:
@@ -65,6 +87,12 @@ def _typed(c: Column, kind: str, tokens: Sequence[str]) -> Column:
     return F.when(number == F.floor(number), number).cast("int")
 
 
+def _typed_union(
+    frames: list[DataFrame], types: Sequence[tuple[str, str]], optional: frozenset[str], tokens: Sequence[str]
+) -> DataFrame:
+    return reduce(DataFrame.unionByName, (_select_by_header(raw, types, optional, tokens) for raw in frames))
+
+
 def _select_by_header(
     raw: DataFrame, types: Sequence[tuple[str, str]], optional: frozenset[str], tokens: Sequence[str]
 ) -> DataFrame:
@@ -91,8 +119,8 @@ def read_flight_csv(
     Missing-value tokens become null, as does an int or double field that does
     not parse.  Text fields are kept exactly as written.
     """
-    raw = _read_text(spark, paths, multiline=False)
-    return _select_by_header(raw, RAW_FLIGHT_TYPES, OPTIONAL_FLIGHT_COLUMNS, tokens)
+    raw = _by_header(spark, paths, multiline=False)
+    return _typed_union(raw, RAW_FLIGHT_TYPES, OPTIONAL_FLIGHT_COLUMNS, tokens)
 
 
 def read_airport_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -101,11 +129,11 @@ def read_airport_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     Quoted fields may hold commas, doubled quotes and line breaks; an empty
     field is null.
     """
-    raw = _read_text(spark, paths, multiline=True)
-    return _select_by_header(raw, AIRPORT_TYPES, frozenset(), ("",))
+    raw = _by_header(spark, paths, multiline=True)
+    return _typed_union(raw, AIRPORT_TYPES, frozenset(), ("",))
 
 
 def read_airline_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The carrier lookup CSV (code and name), names kept with any trailing blanks."""
-    raw = _read_text(spark, paths, multiline=True)
-    return _select_by_header(raw, AIRLINE_TYPES, frozenset(), ("",))
+    raw = _by_header(spark, paths, multiline=True)
+    return _typed_union(raw, AIRLINE_TYPES, frozenset(), ("",))

@@ -54,15 +54,15 @@ def write_prepared(prepared: DataFrame, path: str, mode: str = "errorifexists")
     """Store prepared flights as Parquet partitioned by year and month.
 
     Later queries that filter on year or month read only those folders, and
-    filters on other columns are pushed into the Parquet scan.  There is no
-    shuffle before the write: each task writes the months its rows fall in,
-    which for a feed in rough date order is one or two, and a busy month is
-    spread over many tasks instead of landing on one.  By default the path
+    filters on other columns are pushed into the Parquet scan.  The rows
+    are rebalanced by month before the write: late rows of many tasks join
+    their month's files, and a busy month is split over several tasks.  By default the path
     must not exist yet; ``mode="overwrite"`` replaces only the year-month
     parts present in ``prepared`` (dynamic partition overwrite).
     """
     (
-        prepared.write.mode(mode)
+        prepared.hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
@@ -78,9 +78,9 @@ def load_months(raw_flights: DataFrame, airlines: DataFrame, path: str, months:
     """Prepare the raw flights of the given (year, month) pairs and store each as its own part.
 
     Only those parts are replaced (dynamic partition overwrite); other months
-    stay as they are.  Spark's commit protocol moves a part into place only
-    when its write job commits, so a run that stops midway leaves the previous
-    content, and running the same months again gives the same table.
+    stay as they are.  A month without flights gets an empty part.  Parts are
+    replaced one after the other when the write commits, so a run that stops
+    there can leave a month missing until the same months are loaded again.
     """
     wanted = sorted({(int(y), int(m)) for y, m in months})
     if not wanted:
@@ -89,8 +89,15 @@ def load_months(raw_flights: DataFrame, airlines: DataFrame, path: str, months:
     for y, m in wanted:
         term = (F.col("YEAR") == y) & (F.col("MONTH") == m)
         condition = term if condition is None else condition | term
-    prepared = prepare_flights(raw_flights.where(condition), airlines)
+    raw = raw_flights.where(condition)
+    prepared = prepare_flights(raw, airlines)
     write_prepared(prepared, path, mode="overwrite")
+    # At most one row per wanted month.
+    filled = {(row[0], row[1]) for row in raw.select("YEAR", "MONTH").distinct().collect()}
+    empty = prepared.drop(*PARTITION_COLUMNS).limit(0)
+    for y, m in wanted:
+        if (y, m) not in filled:
+            empty.write.mode("overwrite").parquet(f"{path}/year={y}/month={m}")
 
 
 def load_month(raw_flights: DataFrame, airlines: DataFrame, path: str, year: int, month: int) -> None:

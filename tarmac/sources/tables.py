@@ -72,6 +72,18 @@ def read_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "risks")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``(file system, path)`` as Spark itself resolves the path, wherever it is stored."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, target = hadoop_path(spark, path)
+    return fs.exists(target) and fs.getFileStatus(target).isDirectory()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, from ``spark.checkpoint.dir``.
 

@@ -17,16 +17,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.sources.tables import hadoop_path
+
+
+# Files read in one micro-batch, so that a long backlog saves its progress on the way.
+BATCH_FILES = 64
+
 
 def stream_source(
-    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = BATCH_FILES
 ) -> DataFrame:
     """Parquet files arriving in ``source_dir`` (names matching ``file_glob``) as a stream."""
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
 
 
 def run_changelog(aggregate: DataFrame, table_dir: str, checkpoint_dir: str, name: str | None = None) -> None:
@@ -59,18 +63,22 @@ def _snapshot_root(table_dir: str) -> str:
     return table_dir.rstrip("/") + "-snapshots"
 
 
-def _latest_snapshot(spark: SparkSession, table_dir: str):
-    """The newest compacted snapshot as ``(upto, frame)``, or ``None``."""
-    from pyspark.errors import AnalysisException
+def _complete(spark: SparkSession, snapshot: str) -> bool:
+    """Whether a snapshot was written to its end: Spark adds the marker file last."""
+    fs, marker = hadoop_path(spark, os.path.join(snapshot, "_SUCCESS"))
+    return fs.exists(marker)
 
-    try:
-        snaps = spark.read.parquet(_snapshot_root(table_dir))
-    except AnalysisException:
-        return None
-    upto = snaps.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None
-    return upto, snaps.where(F.col("upto") == upto).drop("upto")
+
+def _latest_snapshot(spark: SparkSession, table_dir: str):
+    """The newest complete snapshot as ``(upto, frame)``, or ``None``."""
+    root = _snapshot_root(table_dir)
+    fs, folder = hadoop_path(spark, root)
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    for upto in sorted((int(n[len("upto=") :]) for n in names if n.startswith("upto=")), reverse=True):
+        snapshot = os.path.join(root, f"upto={upto}")
+        if _complete(spark, snapshot):
+            return upto, spark.read.parquet(snapshot)
+    return None
 
 
 def _fold(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -109,5 +117,6 @@ def compact_changelog(spark: SparkSession, table_dir: str, keys: Sequence[str])
         return None
     current = latest_rows(spark, table_dir, keys)
     target = os.path.join(_snapshot_root(table_dir), f"upto={upto}")
-    current.write.mode("ignore").parquet(target)
+    if not _complete(spark, target):
+        current.write.mode("overwrite").parquet(target)
     return upto

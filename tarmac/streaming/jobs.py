@@ -3,11 +3,10 @@ hourly airport delays.
 
 Each keeps its running totals in Spark's state store and writes changed
 groups to a changelog table (see ``changelog``).  None of them sets a
-watermark by default: flights may arrive weeks after later dates, and every
-row must count, so state is kept for every key.  The keys are small sets
+watermark: flights may arrive weeks after later dates, and every row must
+count, so state is kept for every key.  The keys are small sets
 (carrier by airport, carrier by day, airport by hour), so the state grows
-with the calendar, not with the flights.  Pass ``allowed_lateness`` to bound
-the state at the cost of dropping rows later than that.
+with the calendar, not with the flights.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans.network import finish_network_kpis, network_partials
 from tarmac.plans.prepare import prepare_flights
-from tarmac.streaming.changelog import latest_rows, run_changelog, stream_source
+from tarmac.streaming.changelog import BATCH_FILES, latest_rows, run_changelog, stream_source
 
 
 def _folders(state_dir: str) -> tuple[str, str]:
@@ -32,7 +31,7 @@ def stream_network_kpis(
     airlines: DataFrame,
     state_dir: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = BATCH_FILES,
 ) -> DataFrame:
     """Process every flight file that has arrived and return the network KPI row so far.
 
@@ -52,8 +51,7 @@ def stream_daily_carrier_otp(
     airlines: DataFrame,
     state_dir: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-    allowed_lateness: str | None = None,
+    max_files_per_trigger: int = BATCH_FILES,
 ) -> DataFrame:
     """Per flight date and carrier code: flights, on-time flights and on-time percent, late rows included."""
     raw = stream_source(spark, source_dir, file_glob, max_files_per_trigger)
@@ -62,12 +60,9 @@ def stream_daily_carrier_otp(
     midnight = F.try_make_timestamp_ntz(F.col("year"), F.col("month"), F.col("day"), F.lit(0), F.lit(0), F.lit(0))
     dated = prepared.select(
         midnight.cast("date").alias("flight_date"),
-        midnight.alias("event_time"),
         "airline",
         "otp_flag",
     )
-    if allowed_lateness:
-        dated = dated.withWatermark("event_time", allowed_lateness)
     daily = dated.groupBy("flight_date", "airline").agg(
         F.count(F.lit(1)).alias("flights"), F.sum(F.col("otp_flag").cast("long")).alias("on_time")
     )
@@ -91,8 +86,7 @@ def stream_hourly_airport_delays(
     source_dir: str,
     state_dir: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-    allowed_lateness: str | None = None,
+    max_files_per_trigger: int = BATCH_FILES,
     window_length: str = "3 hours",
     slide: str = "1 hour",
 ) -> DataFrame:
@@ -105,8 +99,6 @@ def stream_hourly_airport_delays(
         F.col("DEPARTURE_DELAY"),
     )
     timed = timed.where(F.col("event_time").isNotNull())
-    if allowed_lateness:
-        timed = timed.withWatermark("event_time", allowed_lateness)
     operated = ~F.col("CANCELLED").eqNullSafe(F.lit(1))
     delay = F.col("DEPARTURE_DELAY")
     usable = operated & delay.isNotNull() & ~F.isnan(delay)

@@ -7,6 +7,7 @@ import pytest
 
 from tarmac import jobs
 from tarmac.operators.graph import connected_components, two_hop_reach, weighted_pagerank
+from tarmac.plans.network_graph import airport_hub_rank, route_network_components
 from tarmac.sources.tables import read_flights
 
 
@@ -41,11 +42,29 @@ def test_pagerank_small_graph_with_dangling_node(spark):
         assert got[n] == pytest.approx(want[n], abs=1e-9)
 
 
+def _airports(spark, data_dir):
+    """Codes in either column, whether or not the other one is known."""
+    rows = read_flights(spark, data_dir).select("ORIGIN_AIRPORT", "DESTINATION_AIRPORT").distinct().collect()
+    return sorted({code for row in rows for code in row if code is not None})
+
+
+def test_airport_beside_a_missing_origin_is_a_node(spark):
+    flights = spark.createDataFrame([("A", "B"), (None, "C")], "ORIGIN_AIRPORT string, DESTINATION_AIRPORT string")
+    assert {r.iata_code: r.size for r in route_network_components(flights).collect()} == {"A": 2, "B": 2, "C": 1}
+    assert {r.iata_code for r in airport_hub_rank(flights).collect()} == {"A", "B", "C"}
+
+
+def test_pagerank_reports_missing_convergence(spark):
+    nodes = spark.createDataFrame([("A",), ("B",), ("C",)], "node string")
+    with pytest.raises(RuntimeError, match="after 10 iterations"):
+        weighted_pagerank(nodes, _edges(spark, [("A", "B", 1), ("B", "A", 1), ("C", "A", 1)]), max_iterations=10, tolerance=1e-15)
+
+
 def test_hub_rank_on_routes(spark, sf001):
     result = jobs.airport_hub_rank(spark, sf001).collect()
     raw = read_flights(spark, sf001).where("ORIGIN_AIRPORT IS NOT NULL AND DESTINATION_AIRPORT IS NOT NULL")
     triples = [(r[0], r[1], r[2]) for r in raw.groupBy("ORIGIN_AIRPORT", "DESTINATION_AIRPORT").count().collect()]
-    nodes = sorted({t[0] for t in triples} | {t[1] for t in triples})
+    nodes = _airports(spark, sf001)
     want = _pagerank_dense(nodes, triples)
     assert len(result) == len(nodes)
     for r in result:
@@ -88,7 +107,7 @@ def test_components_on_routes(spark, sf001):
     result = {r.iata_code: (r.component, r.size) for r in jobs.route_network_components(spark, sf001).collect()}
     raw = read_flights(spark, sf001).where("ORIGIN_AIRPORT IS NOT NULL AND DESTINATION_AIRPORT IS NOT NULL")
     pairs = [(r[0], r[1]) for r in raw.select("ORIGIN_AIRPORT", "DESTINATION_AIRPORT").distinct().collect()]
-    nodes = sorted({p for pair in pairs for p in pair})
+    nodes = _airports(spark, sf001)
     assert result == _components(nodes, pairs)
 
 

@@ -142,10 +142,62 @@ def test_interrupted_month_write_leaves_no_partial_month(spark, sf001):
 
 
 def test_uncapped_export_keeps_dataset_order(spark, sf01):
-    back = jobs.export_dataset_files(spark, sf01, dataset="Monthly Trends", max_rows=0)
+    back = jobs.write_dataset_files(spark, sf01, dataset="Monthly Trends")
     rows = sorted(back.collect(), key=lambda r: r.position)
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r.year, r.month) for r in rows]
     assert keys == sorted(keys)
     expected = jobs.export_monthly(spark, sf01)
     assert same_rows([tuple(r)[1:] for r in back.collect()], [tuple(r) for r in expected.collect()]) is None
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    from tarmac.sources.csv import read_airline_csv
+
+    (tmp_path / "a one.csv").write_text("IATA_CODE,AIRLINE\nXA,Alpha\n")
+    (tmp_path / "b.csv").write_text("AIRLINE,extra,iata_code\nBeta,1,XB\n")
+    rows = read_airline_csv(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, rows)) == [("XA", "Alpha"), ("XB", "Beta")]
+
+
+def test_reloading_an_emptied_month_empties_it(spark, sf001, tmp_path):
+    from tarmac.sources.tables import read_airlines, read_flights
+
+    raw, lookup, path = read_flights(spark, sf001), read_airlines(spark, sf001), str(tmp_path / "prepared")
+    sinks.load_months(raw, lookup, path, [(2015, 1), (2015, 2)])
+    february = sinks.read_prepared(spark, path).where("month = 2").count()
+    sinks.load_month(raw.where("MONTH <> 1"), lookup, path, 2015, 1)
+    counts = {r["month"]: r["count"] for r in sinks.read_prepared(spark, path).groupBy("month").count().collect()}
+    assert counts == {2: february}
+
+
+def test_all_cancellations_are_exported_in_order(spark, sf01):
+    rows = sorted(jobs.export_dataset_files_all(spark, sf01).collect(), key=lambda r: r.position)
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, jobs.export_cancellations(spark, sf01).collect()))
+    keys = [(-r.cancellations, r.airline_name, r.origin_airport, r.month, r.cancel_desc) for r in rows]
+    assert keys == sorted(keys) and [r.position for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_streams_read_a_folder_of_parts_by_uri_and_resume(spark, sf001, tmp_path):
+    import shutil
+
+    raw = spark.read.parquet(f"{sf001}/flights.parquet")
+    shutil.copy(f"{sf001}/airlines.parquet", tmp_path)
+    source, state = f"file://{tmp_path}", f"file://{tmp_path}/state"
+    for part in ("MONTH <= 6", "MONTH > 6"):
+        raw.where(part).write.mode("append").parquet(f"{source}/flights.parquet")
+        rows = jobs.stream_daily_carrier_otp(spark, source, state_dir=state).collect()
+    assert sum(r.flights for r in rows) == jobs.prepared(spark, source).count()
+
+
+def test_unfinished_snapshot_is_ignored(spark, tmp_path):
+    from tarmac.streaming.changelog import compact_changelog, latest_rows
+
+    log = str(tmp_path / "log")
+    spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int").write.parquet(f"{log}/batch_id=0")
+    partial = f"{log}-snapshots/upto=0"
+    spark.createDataFrame([("a", 1)], "k string, v int").write.parquet(partial)
+    os.remove(f"{partial}/_SUCCESS")  # as after a stop midway
+    for _ in range(2):
+        assert {(r.k, r.v) for r in latest_rows(spark, log, ["k"]).collect()} == {("a", 1), ("b", 2)}
+        assert compact_changelog(spark, log, ["k"]) == 0
