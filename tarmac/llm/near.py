@@ -30,7 +30,7 @@ from tarmac.sources.tables import shared_dir
 BANDS, ROWS = 24, 5
 # Members of a band that one task puts in order; larger bands are split.
 BAND_LIMIT = 20_000
-NEIGHBOURS = 3
+NEIGHBOURS = 2
 
 
 def weighted_shingles(owner: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,8 +182,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     filled = sketches.where(F.col("content") != 0)
     links = similar_pairs(docs, candidate_pairs(filled, similarity), id_type, similarity).checkpoint()
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    nodes = both.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n_links"))
-    groups = connected_components(nodes.select("node"), links).join(nodes, "node")
+    # Every text joins its smallest neighbour first, which leaves few links for the search for connected groups.
+    nodes = both.groupBy(F.col("src").alias("node")).agg(
+        F.count(F.lit(1)).alias("n_links"), F.least("node", F.min("dst")).alias("hub")
+    ).checkpoint()
+    ends = [nodes.select(F.col("node").alias(end), F.col("hub").alias(f"{end}_hub")) for end in ("src", "dst")]
+    between = links.join(ends[0], "src").join(ends[1], "dst").select(F.col("src_hub").alias("src"), F.col("dst_hub").alias("dst"))
+    hubs = connected_components(nodes.select(F.col("hub").alias("node")).distinct(), between.where("src <> dst").distinct())
+    groups = nodes.join(hubs.withColumnRenamed("node", "hub"), "hub")
     first = filled.groupBy("content").agg(F.min("doc_id").alias("first_doc"))
     contents = first.join(groups, first["content"] == groups["node"], "left").select(
         "content", "first_doc", F.coalesce("component", "content").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")
