@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.blocks import Runs, Texts, byte_symbols, slices, split_words, view, word_hashes
+from tarmac.llm.blocks import Runs, Texts, slices, split_words, view, word_hashes
 from tarmac.sources.tables import fresh_location
 
-# Text indexed together in one shard.
-SHARD_BYTES = 6 << 20
+# Symbols indexed together in one shard.
+SHARD_SYMBOLS = 1 << 20
 PLACE_BITS = 24
 
 
@@ -46,7 +46,7 @@ def words_of(texts: Texts) -> Symbols:
 
 def bytes_of(texts: Texts) -> Symbols:
     at = np.arange(len(texts.data) + 1)
-    return Symbols(texts.offsets, at[:-1], at[1:], byte_symbols(texts.data))
+    return Symbols(texts.offsets, at[:-1], at[1:], texts.data.astype(np.uint64))
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -147,11 +147,11 @@ def remove_repeats(
 
     wanted = distinct.select("at.*", "anchor", (F.col("uses") == 1).alias("once"))
     wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "n", "once")).alias("wanted"))
-    pieces = docs.select("text", "row").join(wanted, "row").mapInArrow(
+    # With the same columns as in the last join, so that the texts are shuffled once for both.
+    pieces = docs.join(wanted, "row").mapInArrow(
         extract, "anchor bigint, row bigint, first int, once boolean, piece binary"
     )
-    symbols_in_index = distinct.agg(F.sum(F.col("at.n") + size)).first()[0] or 0
-    n_shards = 1 + symbols_in_index * (8 if symbols_of is words_of else 1) // SHARD_BYTES
+    n_shards = 1 + (distinct.agg(F.sum(F.col("at.n") + size)).first()[0] or 0) // SHARD_SYMBOLS
 
     def index(table: pa.Table) -> pa.Table:
         symbols = symbols_of(view(table.column("piece")))

@@ -1,7 +1,7 @@
 """Repeated byte strings by a depth-limited radix sort of suffixes.
 
 Suffixes need to be ordered only as far as the shortest match to be removed.  The sort goes
-from the most significant digit, a block of 32 bytes, to the least; after each pass,
+from the most significant digit, a block of 64 bytes, to the least; after each pass,
 suffixes alone in their group are done, and those that still share a group at the full
 depth are exactly the repeated windows.
 """
@@ -12,38 +12,56 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tarmac.llm.blocks import Texts, per_text, repeated
+from tarmac.llm.blocks import Texts, per_text
 from tarmac.llm.passages import Symbols, bytes_of, digests, remove_repeats
 
-DIGIT = 32
+DIGIT = 64
 
 
-def digit_ranks(symbols: np.ndarray, width: int) -> np.ndarray:
-    """Rank of the ``width`` symbols (a power of two) at each position, by doubling; past the end counts as 0."""
-    rank = np.unique(symbols, return_inverse=True)[1].astype(np.uint64) + np.uint64(1)
-    step = 1
+def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(order, number, shared)``: positions by key, each one's group number, and whether others are in its group."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    new = np.ones(len(keys) + 1, bool)
+    new[1:-1] = ranked[1:] != ranked[:-1]
+    return order, np.cumsum(new[:-1]).astype(np.uint64), ~(new[:-1] & new[1:])
+
+
+def shifted(values: np.ndarray, step: int) -> np.ndarray:
+    """The value ``step`` positions further on; 0 past the end."""
+    out = np.zeros_like(values)
+    out[:-step] = values[step:]
+    return out
+
+
+def digit_ranks(data: np.ndarray, width: int) -> np.ndarray:
+    """Rank of the ``width`` bytes (a power of two) at each position."""
+    rank, step = data, 1
     while step < width:
-        following = np.zeros_like(rank)
-        following[:-step] = rank[step:]
-        rank = np.unique((rank << np.uint64(32)) | following, return_inverse=True)[1].astype(np.uint64)
+        if step < 8:  # up to 8 bytes fit into one number
+            rank = (rank << np.uint64(8 * step)) | shifted(rank, step)
+        else:
+            rank = (rank << np.uint64(32)) | shifted(rank, step)
         step *= 2
+        if step >= 8 or step == width:
+            order, number, _ = groups(rank)
+            rank = np.empty_like(number)
+            rank[order] = number
     return rank
 
 
 def repeated_windows(symbols: Symbols, once: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of ``size`` symbols in the segments ``once`` that occur again in the shard."""
-    length = np.diff(symbols.first)
+    """Windows of ``size`` bytes in the segments ``once`` that occur again in the shard."""
     at = np.arange(len(symbols.value))
-    at = at[at + size <= np.repeat(symbols.first[1:], length)]
-    digit = 1 << (min(DIGIT, size).bit_length() - 1)
+    at = at[at + size <= np.repeat(symbols.first[1:], np.diff(symbols.first))]
+    digit = min(DIGIT, 1 << (size.bit_length() - 1))
     ranks = digit_ranks(symbols.value, digit)
     group = np.zeros(len(at), np.uint64)
     # The last digit may overlap the one before it.
     for depth in [*range(0, size - digit, digit), size - digit]:
-        key = (group << np.uint64(32)) | ranks[at + depth]
-        shared = repeated(key)
-        at, key = at[shared], key[shared]
-        group = np.unique(key, return_inverse=True)[1].astype(np.uint64)
+        order, group, shared = groups((group << np.uint64(32)) | ranks[at + depth])
+        at, group = at[order[shared]], group[shared]
+    at = np.sort(at)
     segment = np.searchsorted(symbols.first, at, "right") - 1
     wanted = once[segment]
     at, segment = at[wanted], segment[wanted]
