@@ -1,10 +1,11 @@
 """Run one report from the command line.
 
-    python -m tarmac QUERY DATA_DIR [--out PATH] [--format parquet|csv|json] [--show N]
+    python -m tarmac QUERY DATA_DIR [--out PATH] [--format parquet|csv|json] [--show N] [--set NAME=VALUE ...]
 
 QUERY is a function name in ``tarmac.jobs`` (``python -m tarmac --list`` prints
 them); DATA_DIR holds the stored tables.  With ``--out`` the result is written
 there (the path must not exist yet); otherwise its first rows are printed.
+``--set`` passes a parameter of the report, such as ``month=7``; digits become a number.
 """
 
 from __future__ import annotations
@@ -24,6 +25,11 @@ def _queries() -> dict:
     }
 
 
+def _settings(pairs: list[str]) -> dict[str, str | int]:
+    parts = [pair.partition("=") for pair in pairs]
+    return {name: int(value) if value.isdecimal() else value for name, _, value in parts}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tarmac", description="Run one flight punctuality report.")
     parser.add_argument("query", nargs="?", help="report name")
@@ -31,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     parser.add_argument("--show", type=int, default=50, help="rows to print when not writing")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
     parser.add_argument("--list", action="store_true", help="list the report names")
     args = parser.parse_args(argv)
 
@@ -49,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     from tarmac.sources import sinks
 
     spark = build_session()
-    result = queries[args.query](spark, args.data_dir)
+    result = queries[args.query](spark, args.data_dir, **_settings(args.set))
     if args.out:
         if args.format == "csv":
             sinks.write_csv(result, args.out)

@@ -28,14 +28,19 @@ from tarmac.plans import (
     delays,
     exports,
     findings,
+    forecast,
     geo,
     network,
     network_graph,
+    peers,
     quality,
+    report_set,
     risks,
+    rotations,
     routes,
     trends,
 )
+from tarmac.plans.prepare import clean_flights, derive_columns
 from tarmac.plans.prepare import prepare_flights as _prepare
 from tarmac.sources import sinks, tables
 from tarmac.streaming import jobs as streams
@@ -123,6 +128,18 @@ def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def report_run(spark: SparkSession, data_dir: str, prepared_path: str | None = None, **settings) -> DataFrame:
+    """Five reports from one stored table of prepared flights.
+
+    ``prepared_path`` names a table stored earlier; without it the flights are prepared
+    and stored first.  ``settings`` are those of ``plans.report_set.report_set``.
+    """
+    if prepared_path is None:
+        prepared_path = tables.fresh_location(spark, "prepared-flights")
+        sinks.write_prepared(prepared(spark, data_dir), prepared_path)
+    return report_set.report_set(sinks.read_prepared(spark, prepared_path), _airports(spark, data_dir), **settings)
+
+
 def raw_flight_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column: rows, nulls and values that break the column's rule; plus a repeats row ``*``."""
     return quality.raw_flight_quality(
@@ -212,9 +229,9 @@ def airline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return airlines.airline_summary(airline_scorecard(spark, data_dir))
 
 
-def airline_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def airline_ranking(spark: SparkSession, data_dir: str, by: str = "avg_arr") -> DataFrame:
     """Carriers ranked by mean arrival delay (most delayed first) or by on-time rate."""
-    return airlines.airline_ranking(airline_scorecard(spark, data_dir), by="avg_arr")
+    return airlines.airline_ranking(airline_scorecard(spark, data_dir), by)
 
 
 def airline_ranking_by_otp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,6 +239,11 @@ def airline_ranking_by_otp(spark: SparkSession, data_dir: str) -> DataFrame:
     return airlines.airline_ranking_by_otp(airline_scorecard(spark, data_dir))
 
 
+def airline_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's on-time flights against what all carriers achieve from the same airports, months and hours."""
+    return peers.airline_like_for_like(prepared(spark, data_dir))
+
+
 def airline_cause_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean minutes per flight of every carrier and delay cause, one row each."""
     return airlines.airline_cause_means(prepared(spark, data_dir))
@@ -260,34 +282,34 @@ def airport_scorecard(spark: SparkSession, data_dir: str, min_flights: int = 500
     return airports.airport_scorecard(prepared(spark, data_dir), _airports(spark, data_dir), min_flights)
 
 
-def airport_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_summary(spark: SparkSession, data_dir: str, min_flights: int = 500) -> DataFrame:
     """One row over qualifying airports: count, best on-time and most delayed airport, means, total."""
-    return airports.airport_summary(airport_scorecard(spark, data_dir))
+    return airports.airport_summary(airport_scorecard(spark, data_dir, min_flights))
 
 
-def state_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_delay_ranking(spark: SparkSession, data_dir: str, min_flights: int = 500) -> DataFrame:
     """The 20 states whose qualifying airports have the highest mean departure delay, per airport."""
-    return airports.state_delay_ranking(airport_scorecard(spark, data_dir))
+    return airports.state_delay_ranking(airport_scorecard(spark, data_dir, min_flights))
 
 
-def least_delayed_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+def least_delayed_airports(spark: SparkSession, data_dir: str, min_flights: int = 500) -> DataFrame:
     """The 15 qualifying airports with the lowest mean departure delay."""
-    return airports.least_delayed_airports(airport_scorecard(spark, data_dir))
+    return airports.least_delayed_airports(airport_scorecard(spark, data_dir, min_flights))
 
 
-def most_delayed_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_delayed_airports(spark: SparkSession, data_dir: str, min_flights: int = 500) -> DataFrame:
     """The 15 qualifying airports with the highest mean departure delay."""
-    return airports.most_delayed_airports(airport_scorecard(spark, data_dir))
+    return airports.most_delayed_airports(airport_scorecard(spark, data_dir, min_flights))
 
 
-def busiest_airports_otp(spark: SparkSession, data_dir: str) -> DataFrame:
+def busiest_airports_otp(spark: SparkSession, data_dir: str, min_flights: int = 500) -> DataFrame:
     """On-time rate of the 20 busiest airports, worst first, against a target."""
-    return airports.busiest_airports_otp(airport_scorecard(spark, data_dir))
+    return airports.busiest_airports_otp(airport_scorecard(spark, data_dir, min_flights))
 
 
-def airport_volume_vs_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_volume_vs_delay(spark: SparkSession, data_dir: str, min_flights: int = 500) -> DataFrame:
     """Volume and mean departure delay of the 60 busiest airports, with a bubble size."""
-    return airports.airport_volume_vs_delay(airport_scorecard(spark, data_dir))
+    return airports.airport_volume_vs_delay(airport_scorecard(spark, data_dir, min_flights))
 
 
 # Routes and corridors
@@ -298,34 +320,34 @@ def route_scorecard(spark: SparkSession, data_dir: str, min_flights: int = 50) -
     return routes.route_scorecard(prepared(spark, data_dir), min_flights)
 
 
-def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_summary(spark: SparkSession, data_dir: str, min_flights: int = 50) -> DataFrame:
     """One row over qualifying routes: count, most punctual and most delayed route, mean distance."""
-    return routes.route_summary(route_scorecard(spark, data_dir))
+    return routes.route_summary(route_scorecard(spark, data_dir, min_flights))
 
 
-def most_punctual_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_punctual_routes(spark: SparkSession, data_dir: str, min_flights: int = 50) -> DataFrame:
     """The 15 routes with the highest rounded on-time rate."""
-    return routes.most_punctual_routes(route_scorecard(spark, data_dir))
+    return routes.most_punctual_routes(route_scorecard(spark, data_dir, min_flights))
 
 
-def most_delayed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_delayed_routes(spark: SparkSession, data_dir: str, min_flights: int = 50) -> DataFrame:
     """The 15 routes with the highest mean arrival delay."""
-    return routes.most_delayed_routes(route_scorecard(spark, data_dir))
+    return routes.most_delayed_routes(route_scorecard(spark, data_dir, min_flights))
 
 
-def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def busiest_routes(spark: SparkSession, data_dir: str, min_flights: int = 50) -> DataFrame:
     """The 15 routes with the most flights."""
-    return routes.busiest_routes(route_scorecard(spark, data_dir))
+    return routes.busiest_routes(route_scorecard(spark, data_dir, min_flights))
 
 
-def most_reliable_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_reliable_routes(spark: SparkSession, data_dir: str, min_flights: int = 50) -> DataFrame:
     """The 50 routes with the highest reliability index."""
-    return routes.most_reliable_routes(route_scorecard(spark, data_dir))
+    return routes.most_reliable_routes(route_scorecard(spark, data_dir, min_flights))
 
 
-def sample_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_routes(spark: SparkSession, data_dir: str, min_flights: int = 50) -> DataFrame:
     """A repeatable sample of up to 200 qualifying routes, without replacement."""
-    return routes.sample_routes(route_scorecard(spark, data_dir))
+    return routes.sample_routes(route_scorecard(spark, data_dir, min_flights))
 
 
 def route_carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,14 +378,19 @@ def geo_airports(spark: SparkSession, data_dir: str, min_flights: int = 200, met
     return geo.geo_airports(prepared(spark, data_dir), _airports(spark, data_dir), min_flights, metric)
 
 
-def geo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_airports_by_metric(spark: SparkSession, data_dir: str, min_flights: int = 200) -> DataFrame:
+    """The map layer coloured by on-time rate, by cancellation rate and by departures."""
+    return geo.geo_airports_by_metric(prepared(spark, data_dir), _airports(spark, data_dir), min_flights)
+
+
+def geo_summary(spark: SparkSession, data_dir: str, min_flights: int = 200) -> DataFrame:
     """One row over the map layer: count, most delayed, most punctual and busiest airport."""
-    return geo.geo_summary(geo_airports(spark, data_dir))
+    return geo.geo_summary(geo_airports(spark, data_dir, min_flights))
 
 
-def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_rollup(spark: SparkSession, data_dir: str, min_flights: int = 200) -> DataFrame:
     """Per state of the map layer: airports, unweighted mean delay and on-time rate, total departures."""
-    return geo.state_rollup(geo_airports(spark, data_dir))
+    return geo.state_rollup(geo_airports(spark, data_dir, min_flights))
 
 
 def corridor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,34 +427,65 @@ def delay_kpis_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.delay_kpis_by_slice(prepared(spark, data_dir))
 
 
-def delay_cause_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_cause_share(
+    spark: SparkSession, data_dir: str, airline: str | None = None, month: int | None = None
+) -> DataFrame:
     """Five rows: total minutes per cause and percent of all cause minutes (0 on a zero total)."""
-    return delays.delay_cause_share(prepared(spark, data_dir))
+    return delays.delay_cause_share(prepared(spark, data_dir), airline, month)
 
 
-def delay_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_pareto(
+    spark: SparkSession, data_dir: str, airline: str | None = None, month: int | None = None
+) -> DataFrame:
     """Causes by descending minutes with scaled minutes, hours and cumulative percent."""
-    return delays.delay_pareto(prepared(spark, data_dir))
+    return delays.delay_pareto(prepared(spark, data_dir), airline, month)
 
 
-def delay_causes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_causes_by_airline(
+    spark: SparkSession, data_dir: str, airline: str | None = None, month: int | None = None
+) -> DataFrame:
     """Mean minutes of each cause per operated flight, by carrier."""
-    return delays.delay_causes_by_airline(prepared(spark, data_dir))
+    return delays.delay_causes_by_airline(prepared(spark, data_dir), airline, month)
 
 
-def delay_causes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_causes_by_month(
+    spark: SparkSession, data_dir: str, airline: str | None = None, month: int | None = None
+) -> DataFrame:
     """Mean minutes of each cause per operated flight, by calendar month."""
-    return delays.delay_causes_by_month(prepared(spark, data_dir))
+    return delays.delay_causes_by_month(prepared(spark, data_dir), airline, month)
 
 
-def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_by_hour(
+    spark: SparkSession, data_dir: str, airline: str | None = None, month: int | None = None
+) -> DataFrame:
     """Operated flights and mean arrival delay by scheduled departure hour (unknown hour left out)."""
-    return delays.delay_by_hour(prepared(spark, data_dir))
+    return delays.delay_by_hour(prepared(spark, data_dir), airline, month)
 
 
-def delay_severity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_severity_index(
+    spark: SparkSession, data_dir: str, airline: str | None = None, month: int | None = None
+) -> DataFrame:
     """Per carrier: shares beyond 15, 60 and 120 minutes and a weighted severity index, ranked."""
-    return delays.delay_severity_index(prepared(spark, data_dir))
+    return delays.delay_severity_index(prepared(spark, data_dir), airline, month)
+
+
+def late_aircraft_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports where aircraft began to run late, and how far each delay spread through the day."""
+    return rotations.late_aircraft_propagation(tables.read_table(spark, data_dir, "legs"))
+
+
+def late_arrival_forecast(
+    spark: SparkSession, data_dir: str, learn_year: int = 2015, forecast_year: int = 2016, model_path: str | None = None
+) -> DataFrame:
+    """Late arrivals of one year by carrier, month and hour, as forecast from another year's flights.
+
+    The model is learned and stored first, unless ``model_path`` names one stored earlier.
+    """
+    cleaned = derive_columns(clean_flights(tables.read_flights(spark, data_dir)))
+    if model_path is None:
+        model_path = tables.fresh_location(spark, "late-arrival-model")
+        forecast.learn_late_arrivals(forecast.late_counts(cleaned.where(F.col("year") == learn_year)), model_path)
+    return forecast.forecast_late_arrivals(forecast.late_counts(cleaned.where(F.col("year") == forecast_year)), model_path)
 
 
 def operating_airlines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,18 @@ def geo_airports(f: DataFrame, airports: DataFrame, min_flights: int = 200, metr
     )
 
 
+def geo_airports_by_metric(
+    f: DataFrame, airports: DataFrame, min_flights: int = 200, metrics: tuple[str, ...] = ("otp_pct", "cancel_pct", "flights")
+) -> DataFrame:
+    """The map layer once for each of ``metrics``, from one pass over the flights."""
+    layer = geo_airports(f, airports, min_flights)
+    values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+    rows = layer.drop("value").select("*", F.inline(values))
+    return rows.select(
+        "metric", "iata_code", "airport", "city", "state", "latitude", "longitude", "flights", "value", "size"
+    )
+
+
 def geo_summary(layer: DataFrame) -> DataFrame:
     """One row over the map layer: count, most delayed, most punctual and busiest airport."""
     return layer.agg(

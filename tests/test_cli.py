@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from tarmac import jobs
 from tarmac.__main__ import main
 
 
@@ -22,3 +23,10 @@ def test_writes_a_report(spark, sf001):
     back = spark.read.option("header", True).csv(out)
     assert back.count() == spark.read.parquet(os.path.join(sf001, "risks.parquet")).count()
     assert back.columns == ["Risk", "L", "I", "Cat", "score", "size", "high_risk"]
+
+
+def test_passes_parameters_to_the_report(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "kpis")
+    assert main(["delay_kpis", sf001, "--out", out, "--set", "month=7"]) == 0
+    flights = jobs.prepared(spark, sf001).where("cancelled = 0 AND month = 7").count()
+    assert spark.read.parquet(out).first()["flights"] == flights

@@ -16,7 +16,9 @@ from tarmac.plans.reference_sql import available, reference_sql
 
 from helpers import same_rows
 
-TABLES = ("flights", "airlines", "airports", "risks")
+TABLES = ("flights", "airlines", "airports", "risks", "legs")
+# Sums of fractions over many flights, which may differ in the last bits.
+SUMS_OF_FRACTIONS = ("airline_like_for_like",)
 
 
 @pytest.fixture(scope="module")
@@ -40,5 +42,6 @@ def test_query_matches_reference_sql(spark, odd, duck, name):
     expected_columns = [d[0] for d in cursor.description]
     expected = cursor.fetchall()
     assert [c.lower() for c in result.columns] == [c.lower() for c in expected_columns]
-    problem = same_rows([tuple(r) for r in result.collect()], expected, rel=0.0)
+    rel = 1e-11 if name in SUMS_OF_FRACTIONS else 0.0
+    problem = same_rows([tuple(r) for r in result.collect()], expected, rel=rel)
     assert problem is None, problem
