@@ -148,15 +148,17 @@ def test_filters(spark):
 
 
 def test_cause_matrix_long_form(spark):
-    from tarmac.plans.airlines import airline_cause_matrix
+    from tarmac.plans.airlines import airline_cause_means
+    from tarmac.operators.measures import CAUSES
 
     df = spark.createDataFrame(
         [("X", 10.0, 0.0, 5.0, 0.0, 1.0), ("X", 0.0, 0.0, 0.0, 0.0, 0.0)],
         "airline_name string, airline_delay double, weather_delay double, late_aircraft_delay double, "
         "air_system_delay double, security_delay double",
     )
-    rows = {r.cause: r.minutes for r in airline_cause_matrix(df, long=True).collect()}
-    assert rows == {"airline": 5.0, "weather": 0.0, "late_aircraft": 2.5, "air_system": 0.0, "security": 0.5}
+    rows = {r.cause: r.avg_minutes for r in airline_cause_means(df).collect()}
+    means = {"airline_delay": 5.0, "weather_delay": 0.0, "late_aircraft_delay": 2.5, "air_system_delay": 0.0, "security_delay": 0.5}
+    assert rows == {label: means[column] for column, label in CAUSES}
 
 
 def test_stable_mean_ignores_partitioning(spark):
