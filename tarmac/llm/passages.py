@@ -5,7 +5,9 @@ A passage is a window of ``size`` symbols (words or bytes).  Its anchor is the r
 wherever they stand.  Consecutive windows with the same anchor form a segment, and
 only segments whose anchor occurs again can hold a repeated window.  Equal segments
 are counted by digest.  The distinct ones go, with their text, to the shard of
-their anchor, where an index decides about every window.
+their anchor, where an index decides about every window.  Where a very common passage
+gives one anchor more segments than a shard holds, these are cut into fewer
+windows with longer anchors until they fit.
 
 The anchors need a few bytes for every dozen words, so most of a corpus is never
 shuffled for the search, and exact copies of a text are indexed once.
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.blocks import Runs, Texts, slices, split_words, view, word_hashes
+from tarmac.llm.blocks import Runs, Texts, mix, slices, split_words, view, word_hashes
 from tarmac.sources.tables import fresh_location
 
 # Symbols indexed together in one shard.
@@ -60,11 +63,11 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[: n - width + 1], forward[width - 1 : n])
 
 
-def segments(symbols: Symbols, size: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(anchor, digest, first window, number of windows)`` of all segments, in order."""
+def segments(symbols: Symbols, size: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(anchor, digest, first window, number of windows, place of the anchor)`` of all segments, in order."""
     n = len(symbols.value)
     if n < size:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
     runs = Runs(symbols.value, 3)
     at = np.arange(n - gram + 1)
     grams = runs.hash(at, at + gram)
@@ -80,7 +83,77 @@ def segments(symbols: Symbols, size: int, gram: int) -> tuple[np.ndarray, np.nda
     count = np.diff(np.append(start, len(window)))
     first = window[start]
     place = first + ((chosen[start] - first.astype(np.uint64)) & low).astype(np.int64)
-    return grams[place], runs.hash(first, first + count + size - 1), first, count
+    return grams[place], runs.hash(first, first + count + size - 1), first, count, place
+
+
+def lengthen_anchors(symbols: Symbols, size: int, gram: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut segments into blocks of at most ``width`` windows: ``(anchor, digest, first window, number of windows)``.
+
+    A window's block follows from how far its old anchor lies from its start, so equal
+    windows fall into equal blocks.  The new anchor is all that the windows of a block share.
+    """
+    _, _, first, count, place = segments(symbols, size, gram)
+    segment = np.repeat(np.arange(len(first)), count)
+    window = first[segment] + np.arange(len(segment)) - np.repeat(np.cumsum(count) - count, count)
+    block = (place[segment] - window) // width
+    new = np.ones(len(window), bool)
+    new[1:] = (block[1:] != block[:-1]) | (segment[1:] != segment[:-1])
+    start = np.flatnonzero(new)
+    count = np.diff(np.append(start, len(window)))
+    first, block, place = window[start], block[start], place[segment[start]]
+    runs = Runs(symbols.value, 5)
+    shared = runs.hash(place - block * width, place - (block + 1) * width + 1 + size)
+    return mix(shared + block.astype(np.uint64)), runs.hash(first, first + count + size - 1), first, count
+
+
+def split_crowded(
+    pieces: DataFrame, symbols_of: Callable[[Texts], Symbols], size: int, gram: int, limit: int
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Segments whose anchors have too many of them for one shard, as ones that fit.
+
+    Takes and returns ``anchor, row, first, once, piece``, and returns besides them the
+    stretches ``row, first, end`` found to be repeated on the way.  Blocks of one
+    window are their own anchors, so the last step leaves none over.
+    """
+    schema = "anchor bigint, digest bigint, row bigint, first int, n int, once boolean, piece binary"
+    fitting, repeated, width = [], [], size - gram + 1
+    while width > 1:
+        width = -(-width // 4)
+
+        def cut(batches: Iterator[pa.RecordBatch], width: int = width) -> Iterator[pa.RecordBatch]:
+            for batch, texts in slices(batches, "piece"):
+                symbols = symbols_of(texts)
+                anchor, digest, first, count = lengthen_anchors(symbols, size, gram, width)
+                source = np.searchsorted(symbols.first, first, "right") - 1
+                data = texts.data.tobytes()
+                ends = zip(symbols.start[first], symbols.end[first + count + size - 2])
+                old = batch.select(["row", "first", "once"]).take(pa.array(source))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(anchor.astype(np.int64)),
+                        pa.array(digest.astype(np.int64)),
+                        old.column("row"),
+                        pa.array(old.column("first").to_numpy() + first - symbols.first[source], pa.int32()),
+                        pa.array(count, pa.int32()),
+                        old.column("once"),
+                        pa.array([data[a:b] for a, b in ends], pa.binary()),
+                    ],
+                    ["anchor", "digest", "row", "first", "n", "once", "piece"],
+                )
+
+        blocks = pieces.mapInArrow(cut, schema).checkpoint()
+        counts = blocks.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("uses"), F.min(F.struct("row", "first")).alias("at"))
+        sizes = counts.groupBy("anchor").agg(F.count(F.lit(1)).alias("distinct"))
+        counted = blocks.join(counts, ["anchor", "digest"])
+        repeated.append(counted.where("uses > 1").select("row", "first", (F.col("first") + F.col("n") + size - 1).alias("end")))
+        left = counted.where(F.struct("row", "first") == F.col("at")).withColumn("once", F.col("once") & (F.col("uses") == 1))
+        left = left.join(sizes.where(F.col("distinct") > 1), "anchor").checkpoint()
+        crowded = F.col("distinct") * (size + width) > limit
+        fitting.append(left.where(~crowded).select("anchor", "row", "first", "once", "piece"))
+        pieces = left.where(crowded)
+        if pieces.isEmpty():
+            break
+    return fitting, repeated
 
 
 def remove_repeats(
@@ -106,7 +179,7 @@ def remove_repeats(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
             symbols = symbols_of(texts)
-            anchor, digest, first, count = segments(symbols, size, gram)
+            anchor, digest, first, count, _ = segments(symbols, size, gram)
             text = np.searchsorted(symbols.first, first, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [
@@ -145,13 +218,23 @@ def remove_repeats(
                 ["anchor", "row", "first", "once", "piece"],
             )
 
-    wanted = distinct.select("at.*", "anchor", (F.col("uses") == 1).alias("once"))
-    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "n", "once")).alias("wanted"))
-    # With the same columns as in the last join, so that the texts are shuffled once for both.
-    pieces = docs.join(wanted, "row").mapInArrow(
-        extract, "anchor bigint, row bigint, first int, once boolean, piece binary"
-    )
-    n_shards = 1 + (distinct.agg(F.sum(F.col("at.n") + size)).first()[0] or 0) // SHARD_SYMBOLS
+    def pieces_of(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.select("at.*", "anchor", (F.col("uses") == 1).alias("once"))
+        wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "n", "once")).alias("wanted"))
+        # With the same columns as in the last join, so that the texts are shuffled once for both.
+        return docs.join(wanted, "row").mapInArrow(extract, "anchor bigint, row bigint, first int, once boolean, piece binary")
+
+    sizes = distinct.groupBy("anchor").agg(F.sum(F.col("at.n") + size).alias("symbols"))
+    crowded = F.col("symbols") > SHARD_SYMBOLS
+    n_symbols, n_crowded = sizes.agg(F.sum("symbols"), F.count_if(crowded)).first()
+    n_shards = 1 + (n_symbols or 0) // SHARD_SYMBOLS
+    if n_crowded:
+        crowd = sizes.where(crowded).select("anchor").checkpoint()
+        fitting, repeated = split_crowded(pieces_of(distinct.join(crowd, "anchor")), symbols_of, size, gram, SHARD_SYMBOLS)
+        pieces = reduce(DataFrame.unionByName, fitting, pieces_of(distinct.join(crowd, "anchor", "left_anti")))
+        whole = reduce(DataFrame.unionByName, repeated, whole)
+    else:
+        pieces = pieces_of(distinct)
 
     def index(table: pa.Table) -> pa.Table:
         symbols = symbols_of(view(table.column("piece")))
