@@ -101,7 +101,7 @@ def mix_sources(docs: DataFrame, total_share: float = 1.5, max_repeat: float = 2
     )
 
     def round_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("size", "descending"), ("doc_id", "ascending")])
+        group = group.sort_by([("size", "descending"), ("doc_id", "ascending"), ("share", "ascending")])
         size, share, copies, chunk = (group.column(c).to_numpy() for c in ("size", "share", "copies", "chunk"))
         rng = np.random.default_rng([seed, int(chunk[0]), int(size[0]), len(size)])
         share = settle(size.astype(np.float64), share, rng)
