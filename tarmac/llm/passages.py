@@ -218,9 +218,11 @@ def remove_repeats(
                 ["anchor", "row", "first", "once", "piece"],
             )
 
-    def pieces_of(chosen: DataFrame) -> DataFrame:
+    def wanted_of(chosen: DataFrame) -> DataFrame:
         wanted = chosen.select("at.*", "anchor", (F.col("uses") == 1).alias("once"))
-        wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "n", "once")).alias("wanted"))
+        return wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "n", "once")).alias("wanted"))
+
+    def pieces_of(wanted: DataFrame) -> DataFrame:
         # With the same columns as in the last join, so that the texts are shuffled once for both.
         return docs.join(wanted, "row").mapInArrow(extract, "anchor bigint, row bigint, first int, once boolean, piece binary")
 
@@ -230,11 +232,14 @@ def remove_repeats(
     n_shards = 1 + (n_symbols or 0) // SHARD_SYMBOLS
     if n_crowded:
         crowd = sizes.where(crowded).select("anchor").checkpoint()
-        fitting, repeated = split_crowded(pieces_of(distinct.join(crowd, "anchor")), symbols_of, size, gram, SHARD_SYMBOLS)
-        pieces = reduce(DataFrame.unionByName, fitting, pieces_of(distinct.join(crowd, "anchor", "left_anti")))
+        # As a stored table its size is known, so that a small one is broadcast and the texts are not shuffled for it.
+        path = fresh_location(spark, "crowded")
+        wanted_of(distinct.join(crowd, "anchor")).write.parquet(path)
+        fitting, repeated = split_crowded(pieces_of(spark.read.parquet(path)), symbols_of, size, gram, SHARD_SYMBOLS)
+        pieces = reduce(DataFrame.unionByName, fitting, pieces_of(wanted_of(distinct.join(crowd, "anchor", "left_anti"))))
         whole = reduce(DataFrame.unionByName, repeated, whole)
     else:
-        pieces = pieces_of(distinct)
+        pieces = pieces_of(wanted_of(distinct))
 
     def index(table: pa.Table) -> pa.Table:
         symbols = symbols_of(view(table.column("piece")))
