@@ -63,13 +63,24 @@ THIS SOFTWARE.""",
 }
 
 
+# Copyright lines by their sign or year; a line of a licence's own words can begin with "copyright" too.
+COPYRIGHT = r"(?m)^[ \t]*+(?:copyright[ \t]*+(?:\(c\)|©|[0-9]{4})[^\n]*+|(?:\(c\)|©)[ \t]*+[0-9]{4}[^\n]*+|all rights reserved\.?[ \t\r]*+)$"
+# Titles and copyright lines without a year, above a canonical text.
+_TITLES = "|".join(name.lower() for name in TEXTS)
+HEAD = rf"\A(?:[ \n]*+(?:(?:the )?(?:{_TITLES}) license(?: (?:{_TITLES}))?|copyright [^\n]*+) ?\n)++"
+
+
+def usual_spelling(text: Column) -> Column:
+    for other, usual in EQUIVALENT:
+        text = F.replace(text, F.lit(other), F.lit(usual))
+    return text
+
+
 def canonical_text(text: Column) -> Column:
     """Lower case, no copyright lines, single spaces for punctuation, one spelling; line ends stay."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*+(?:copyright|\(c\)|©|all rights reserved)[^\n]*+$", "")
+    out = F.regexp_replace(F.lower(text), COPYRIGHT, "")
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]++", " ")
-    for other, usual in EQUIVALENT:
-        out = F.replace(out, F.lit(other), F.lit(usual))
-    return out
+    return usual_spelling(out)
 
 
 def digest(canonical: Column) -> Column:
@@ -77,8 +88,9 @@ def digest(canonical: Column) -> Column:
 
 
 def whole(canonical: Column) -> Column:
-    """A canonical text as one line."""
-    return F.regexp_replace(canonical, r"[ \n]++", " ")
+    """A canonical text as one line, without the titles and copyright lines above it."""
+    # Spellings of two words can be cut by a line end.
+    return usual_spelling(F.regexp_replace(F.regexp_replace(canonical, HEAD, ""), r"[ \n]++", " "))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
