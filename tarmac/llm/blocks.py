@@ -9,7 +9,7 @@ bounded size first; one document is never split, so a slice holds either at most
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -109,11 +109,11 @@ def byte_symbols(data: np.ndarray, seed: int = 0) -> np.ndarray:
     return mix(np.arange(256, dtype=np.uint64) * np.uint64(_MULTIPLIER) + np.uint64(2 * seed + 1))[data]
 
 
-def split_words(texts: Texts) -> Words:
-    """Maximal runs of bytes other than white space."""
+def split_words(texts: Texts, separators: Collection[int] = SPACES) -> Words:
+    """Maximal runs of bytes other than the separators, by default white space."""
     data, offsets = texts
     inside = np.ones(256, bool)
-    inside[list(SPACES)] = False
+    inside[list(separators)] = False
     inside = inside[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True

@@ -16,6 +16,8 @@ from tarmac.llm.mixing import mix_sources
 from tarmac.llm.near import near_duplicates
 from tarmac.llm.privacy import find_personal_data
 from tarmac.llm.quality import quality_rules
+from tarmac.llm.search import ranked_search
+from tarmac.llm.secrets import find_secrets
 from tarmac.llm.substrings import repeated_word_passages
 from tarmac.llm.suffixes import repeated_byte_strings
 from tarmac.llm.tokens import token_counts
@@ -71,3 +73,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the bytes of 200-byte strings that occur more than once."""
     return repeated_byte_strings(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, access keys and other secrets in every document."""
+    return find_secrets(read_table(spark, data_dir, "documents"))
