@@ -103,7 +103,7 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kind, s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, min_log_odds: float = 12.0, max_docs: int = 4000) -> DataFrame:
+def find_secrets(docs: DataFrame, min_log_odds: float = 12.0, max_docs: int = 1000) -> DataFrame:
     """Spans of secrets in each document.
 
     Takes ``doc_id, text`` (other columns are ignored) and returns ``doc_id, n_assign,
