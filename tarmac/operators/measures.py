@@ -75,17 +75,14 @@ def summarize(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Da
 
 
 def stable_mean(c: str) -> Column:
-    """Aggregate: plain mean of a double column, summed in ascending order.
+    """Aggregate: plain mean of a double column, the same on any partitioning.
 
-    Floating-point sums depend on their order, and Spark's order follows the
-    partitioning.  Folding the sorted values makes the mean the same on any
-    cluster layout.  Meant for second-level means over scorecard rows (one
-    per carrier, airport, route or state), whose number is bounded by the
-    lookups, never for flight rows.
+    Sums of doubles depend on their order, and Spark's order follows the partitioning.
+    Decimals (here with 15 places) add up exactly in any order, also map-side, so
+    no task gathers the values.
     """
-    values = F.array_sort(F.collect_list(F.col(c)))
-    folded = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-    return F.try_divide(folded, F.size(values))
+    value = F.col(c).try_cast("decimal(28,15)")
+    return F.try_divide(F.sum(value).cast("double"), F.count(value))
 
 
 def otp_pct(places: int = 1) -> Column:

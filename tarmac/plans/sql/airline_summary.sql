@@ -5,7 +5,7 @@ WITH s AS (
     FROM prepared WHERE airline_name IS NOT NULL GROUP BY airline_name
 ), best AS (SELECT airline_name, otp_pct FROM s ORDER BY otp_pct DESC, airline_name LIMIT 1),
 worst AS (SELECT airline_name, otp_pct FROM s ORDER BY otp_pct ASC, airline_name LIMIT 1),
-agg AS (SELECT CAST(count(*) AS BIGINT) AS carriers, CASE WHEN count(otp_pct) = 0 THEN NULL ELSE list_reduce(list_sort(list(otp_pct) FILTER (WHERE otp_pct IS NOT NULL)), lambda a, v: a + v) / count(otp_pct) END AS mean_otp_pct, CASE WHEN count(avg_arr) = 0 THEN NULL ELSE list_reduce(list_sort(list(avg_arr) FILTER (WHERE avg_arr IS NOT NULL)), lambda a, v: a + v) / count(avg_arr) END AS mean_avg_arr,
+agg AS (SELECT CAST(count(*) AS BIGINT) AS carriers, CAST(CAST(sum(CAST(CAST(otp_pct AS VARCHAR) AS DECIMAL(28, 15))) AS VARCHAR) AS DOUBLE) / nullif(count(otp_pct), 0) AS mean_otp_pct, CAST(CAST(sum(CAST(CAST(avg_arr AS VARCHAR) AS DECIMAL(28, 15))) AS VARCHAR) AS DOUBLE) / nullif(count(avg_arr), 0) AS mean_avg_arr,
                CAST(coalesce(sum(flights), 0) AS BIGINT) AS total_flights FROM s)
 SELECT carriers,
        regexp_extract(best.airline_name, '(\S+)', 1) AS best_carrier, best.otp_pct AS best_otp,

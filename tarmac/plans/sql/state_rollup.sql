@@ -1,4 +1,4 @@
 -- Per state of the map layer.
-SELECT state, CAST(count(*) AS BIGINT) AS airports, CASE WHEN count(avg_dep) = 0 THEN NULL ELSE list_reduce(list_sort(list(avg_dep) FILTER (WHERE avg_dep IS NOT NULL)), lambda a, v: a + v) / count(avg_dep) END AS avg_dep, CASE WHEN count(otp_pct) = 0 THEN NULL ELSE list_reduce(list_sort(list(otp_pct) FILTER (WHERE otp_pct IS NOT NULL)), lambda a, v: a + v) / count(otp_pct) END AS otp_pct,
+SELECT state, CAST(count(*) AS BIGINT) AS airports, CAST(CAST(sum(CAST(CAST(avg_dep AS VARCHAR) AS DECIMAL(28, 15))) AS VARCHAR) AS DOUBLE) / nullif(count(avg_dep), 0) AS avg_dep, CAST(CAST(sum(CAST(CAST(otp_pct AS VARCHAR) AS DECIMAL(28, 15))) AS VARCHAR) AS DOUBLE) / nullif(count(otp_pct), 0) AS otp_pct,
        CAST(sum(flights) AS BIGINT) AS flights
 FROM (__GEO_AIRPORTS__) WHERE state IS NOT NULL GROUP BY state

@@ -2,20 +2,22 @@
 
 Columns are found by their header names, whatever their order and whatever
 extra columns a file carries; names match without regard to case.  Each file
-is read by its own header.  Fields are read as text first and typed afterwards, so a bad value becomes null instead of failing the job.
+is read by its own header.  Fields are read as text first and typed afterwards, so a bad
+value becomes null instead of failing the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.labels import parse_number
-from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, RAW_FLIGHT_TYPES, hadoop_path
+from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, RAW_FLIGHT_TYPES
 
 # Field values that stand for a missing value in the raw feeds.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "#N/A")
@@ -36,25 +38,33 @@ OPTIONAL_FLIGHT_COLUMNS = frozenset(
 )
 
 
-def _first_line(spark: SparkSession, path: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    fs, target = hadoop_path(spark, path)
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(target)
-    stream = fs.open(target)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
-    try:
-        return reader.readLine()
-    finally:
-        reader.close()
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            yield batch.slice(0, 1)
+            return
+
+
+def _headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``(file, header)`` of every file that is not empty.
+
+    Each file is a task of its own, which stops after the first lines; the settings for that
+    stay in a session of their own.
+    """
+    apart = spark.newSession()
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        apart.conf.set(setting, 1 << 50)
+    apart.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    lines = apart.read.text(paths).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("header"))
+    return lines.mapInArrow(_first_lines, "file string, header string")
 
 
 def _by_header(spark: SparkSession, paths: str | Sequence[str], multiline: bool) -> list[DataFrame]:
     """The files as text columns, one frame for each header that occurs among them."""
+    paths = paths if isinstance(paths, str) else list(paths)
     groups: dict[str, list[str]] = {}
-    for file in sorted(spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles()):
-        header = _first_line(spark, unquote(file))
-        if header is not None:
-            groups.setdefault(header, []).append(unquote(file))
+    for file, header in sorted(_headers(spark, paths).collect()):
+        groups.setdefault(header, []).append(unquote(file))
     if not groups:
         raise ValueError(f"no file with a header in {paths}")
     reader = (
