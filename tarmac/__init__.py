@@ -5,4 +5,11 @@ folder of stored tables; ``tarmac.plans`` holds the same reports as functions
 of DataFrames, for use on a stored prepared table or on a stream.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Spark's Python workers are shipped by value, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -15,6 +15,8 @@ write under the session's shared checkpoint folder, in a new folder per run.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +24,20 @@ from pyspark.sql import functions as F
 from tarmac.operators.ranking import limit_rows, rank_rows
 from tarmac.plans import (
     airlines,
+    airport_days,
     airports,
     approx,
     cancellations,
+    delay_rise,
     delays,
     exports,
     findings,
     forecast,
     geo,
+    leads,
     network,
     network_graph,
+    nowcast,
     peers,
     quality,
     report_set,
@@ -51,6 +57,11 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prepare(tables.read_flights(spark, data_dir), tables.read_airlines(spark, data_dir))
 
 
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned flights with derived columns and ``day``, but without carrier names."""
+    return derive_columns(clean_flights(tables.read_flights(spark, data_dir), extra_columns=("DAY",)))
+
+
 def _airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_airports(spark, data_dir)
 
@@ -155,17 +166,17 @@ def deduplicated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams
 
 
-def _stream_args(spark: SparkSession, data_dir: str, purpose: str, state_dir: str | None) -> dict:
-    """Watch the flights table: its folder of parts, or the single file among the other tables.
+def _stream_args(spark: SparkSession, data_dir: str, purpose: str, state_dir: str | None, table: str = "flights") -> dict:
+    """Watch a table: its folder of parts, or the single file among the other tables.
 
     A stream called again with the same ``state_dir`` goes on where it stopped; without
     one it starts anew.
     """
-    path = tables.table_path(data_dir, "flights")
+    path = tables.table_path(data_dir, table)
     if tables.is_folder(spark, path):
         source = {"source_dir": path, "file_glob": "*.parquet"}
     else:
-        source = {"source_dir": data_dir, "file_glob": "flights.parquet"}
+        source = {"source_dir": data_dir, "file_glob": f"{table}.parquet"}
     return {**source, "state_dir": state_dir or tables.fresh_location(spark, purpose)}
 
 
@@ -188,6 +199,11 @@ def stream_hourly_airport_delays(spark: SparkSession, data_dir: str, state_dir:
     return streams.stream_hourly_airport_delays(spark, **_stream_args(spark, data_dir, "stream-hourly", state_dir))
 
 
+def stream_aircraft_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Aircraft late twice or more in a row within a day, kept up to date while legs arrive as a stream."""
+    return streams.stream_aircraft_alerts(spark, **_stream_args(spark, data_dir, "stream-alerts", state_dir, "legs"))
+
+
 # Network
 
 
@@ -488,6 +504,31 @@ def late_arrival_forecast(
     return forecast.forecast_late_arrivals(forecast.late_counts(cleaned.where(F.col("year") == forecast_year)), model_path)
 
 
+def departure_delay_nowcast(
+    spark: SparkSession, data_dir: str, learn_year: int = 2015, forecast_year: int = 2016, model_path: str | None = None
+) -> DataFrame:
+    """How likely each leg of a year leaves late, from what is known an hour before.
+
+    The model is learned from another year and stored first, unless ``model_path`` names one stored earlier.
+    """
+    tables.shared_dir(spark)
+    known = nowcast.known_before_departure(tables.read_table(spark, data_dir, "legs")).checkpoint()
+    if model_path is None:
+        model_path = tables.fresh_location(spark, "late-departure-model")
+        nowcast.learn_late_departures(known.where(F.col("year") == learn_year), model_path)
+    return nowcast.forecast_late_departures(known.where(F.col("year") == forecast_year), model_path)
+
+
+def recurring_rotations(spark: SparkSession, data_dir: str, min_days: int = 10) -> DataFrame:
+    """Strings of airports that aircraft fly on many days, with the delay that builds up along them."""
+    return rotations.recurring_rotations(tables.read_table(spark, data_dir, "legs"), min_days)
+
+
+def delay_rise_causes(spark: SparkSession, data_dir: str, year: int = 2016, min_flights: int = 500, picks: int = 20) -> DataFrame:
+    """The combinations of carrier, airport, month and hour that explain most of a year's rise in delay."""
+    return delay_rise.delay_rise_causes(_cleaned(spark, data_dir), year, min_flights, picks)
+
+
 def operating_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted carrier names with at least one operated flight: the valid carrier filter values."""
     return delays.operating_airlines(prepared(spark, data_dir))
@@ -597,6 +638,46 @@ def export_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_monthly(prepared(spark, data_dir))
 
 
+# Airports day by day
+
+
+def airport_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which an airport's daily on-time share moved to a new lasting level."""
+    return airport_days.airport_level_shifts(_cleaned(spark, data_dir))
+
+
+def airport_departure_peaks(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
+    """The busiest 15 minutes of actual departures per airport and day."""
+    return airport_days.airport_departure_peaks(tables.read_flights(spark, data_dir), minutes)
+
+
+# A holiday season, a summer, a single day and two whole years.
+EXAMPLE_PERIODS = (
+    (date(2015, 12, 18), date(2016, 1, 5)),
+    (date(2016, 6, 1), date(2016, 8, 31)),
+    (date(2016, 7, 1), date(2016, 7, 1)),
+    (date(2015, 1, 1), date(2016, 12, 31)),
+)
+
+
+def airport_delays_any_period(
+    spark: SparkSession, data_dir: str, periods: Sequence[tuple[date, date]] = EXAMPLE_PERIODS, summaries_path: str | None = None
+) -> DataFrame:
+    """Flights and typical and extreme arrival delays per airport for any periods, from stored daily summaries.
+
+    The summaries are made first, unless ``summaries_path`` names those stored earlier.
+    """
+    if summaries_path is None:
+        summaries_path = tables.fresh_location(spark, "delay-summaries")
+        airport_days.summarise_days(_cleaned(spark, data_dir), summaries_path)
+    return airport_days.delays_of_periods(spark, summaries_path, list(periods))
+
+
+def airport_delay_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of airports where delay at the first regularly comes one to six hours before delay at the second."""
+    return leads.airport_delay_leads(tables.read_table(spark, data_dir, "legs"))
+
+
 # Risk register, sketches and the route graph
 
 
@@ -628,3 +709,8 @@ def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_two_leg_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per origin of an operated route: airports reachable nonstop and with at most one connection."""
     return network_graph.airport_two_leg_reach(prepared(spark, data_dir))
+
+
+def critical_airports(spark: SparkSession, data_dir: str, min_flights: int = 50) -> DataFrame:
+    """Airports whose closure would cut others off from the network of regular routes."""
+    return network_graph.critical_airports(tables.read_flights(spark, data_dir), min_flights)

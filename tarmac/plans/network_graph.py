@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.graph import connected_components, two_hop_reach, weighted_pagerank
 from tarmac.operators.ranking import rank_rows
+from tarmac.sources.tables import shared_dir
 
 
 def route_edges(flights: DataFrame, origin: str = "ORIGIN_AIRPORT", destination: str = "DESTINATION_AIRPORT") -> DataFrame:
@@ -56,3 +57,34 @@ def airport_two_leg_reach(f: DataFrame) -> DataFrame:
     edges = route_edges(operated, "origin_airport", "destination_airport").select("src", "dst")
     reach = two_hop_reach(edges)
     return reach.select(F.col("src").alias("iata_code"), "one_leg", "two_legs")
+
+
+def critical_airports(flights: DataFrame, min_flights: int = 50) -> DataFrame:
+    """Airports whose closure would cut others off, with the parts that remain and the airports outside the largest.
+
+    Two airports are linked by at least ``min_flights`` flights, both directions together.  Every
+    airport with two or more links is closed in a copy of its part of the network, and the
+    connected parts of all copies are found at once, so the copies are spread over the tasks.
+    """
+    shared_dir(flights.sparkSession)
+    ends = F.array_sort(F.array("ORIGIN_AIRPORT", "DESTINATION_AIRPORT"))
+    known = flights.where(F.col("ORIGIN_AIRPORT") != F.col("DESTINATION_AIRPORT"))
+    links = known.groupBy(ends.alias("ends")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_flights)
+    links = links.select(F.col("ends")[0].alias("src"), F.col("ends")[1].alias("dst")).checkpoint()
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    nodes = both.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("links"))
+    parts = connected_components(nodes.select("node"), links)
+    closed = parts.join(nodes.where(F.col("links") > 1), "node").select(F.col("node").alias("closed"), "component")
+
+    def copy(*ends: str) -> DataFrame:
+        """Nodes or links once for each airport closed in their part, without those at that airport."""
+        rows = both if len(ends) > 1 else nodes.withColumnRenamed("node", ends[0])
+        copies = rows.join(parts.withColumnRenamed("node", ends[0]), ends[0]).join(closed, "component")
+        for end in ends:
+            copies = copies.where(F.col(end) != F.col("closed"))
+        return copies.select(*[F.struct("closed", F.col(end).alias("airport")).alias(end) for end in ends])
+
+    remaining = connected_components(copy("node"), copy("src", "dst"))
+    sizes = remaining.groupBy(F.col("node.closed").alias("iata_code"), "component").agg(F.count(F.lit(1)).alias("size"))
+    pieces = sizes.groupBy("iata_code").agg(F.count(F.lit(1)).alias("pieces"), (F.sum("size") - F.max("size")).alias("cut_off"))
+    return pieces.where(F.col("pieces") > 1)

@@ -59,3 +59,41 @@ def late_aircraft_propagation(legs: DataFrame) -> DataFrame:
         F.sum("minutes").alias("inherited_minutes"),
         F.max("passed_on").alias("longest_chain"),
     )
+
+
+def recurring_rotations(legs: DataFrame, min_days: int = 10) -> DataFrame:
+    """Strings of airports that aircraft fly on at least ``min_days`` dates, and the delay gained along them.
+
+    A rotation is a stretch of two or more legs that follow each other in an aircraft's day,
+    each from where the one before ended.  An aircraft's day is a handful of legs, so its
+    stretches are listed in place and only counted across tasks.
+    """
+    day = F.to_date("SCHEDULED_DEPARTURE")
+    leg = F.struct(
+        F.col("SCHEDULED_DEPARTURE").alias("at"),
+        F.col("LEG_ID").alias("id"),
+        F.col("ORIGIN_AIRPORT").alias("origin"),
+        F.col("DESTINATION_AIRPORT").alias("destination"),
+        _minutes("DEPARTURE_DELAY").alias("departure_delay"),
+        _minutes("ARRIVAL_DELAY").alias("arrival_delay"),
+    )
+    days = legs.where(F.col("TAIL_NUMBER").isNotNull()).groupBy("TAIL_NUMBER", day.alias("day")).agg(F.sort_array(F.collect_list(leg)).alias("legs"))
+    numbered = days.select("day", "legs", F.posexplode("legs").alias("first", "leg"))
+    # The legs that continue from each leg without a break in place.
+    rest = F.slice("legs", F.col("first") + 2, F.size("legs"))
+    joined = F.transform(rest, lambda leg, i: leg["origin"] == F.get("legs", F.col("first") + i)["destination"])
+    unbroken = F.coalesce(F.nullif(F.array_position(joined, False), F.lit(0)) - 1, F.size(joined))
+    numbered = numbered.select("day", "leg", F.slice(rest, 1, unbroken.cast("int")).alias("next"))
+    stretches = numbered.select("day", "leg", "next", F.explode(F.sequence(F.lit(1), F.size("next"))).alias("n")).where(F.size("next") > 0)
+    last = F.get("next", F.col("n") - 1)
+    airports = F.concat(
+        F.array("leg.origin", "leg.destination"), F.transform(F.slice("next", 1, F.col("n")), lambda leg: leg["destination"])
+    )
+    gain = last["arrival_delay"] - F.col("leg.departure_delay")
+    on_day = stretches.groupBy(airports.alias("airports"), "day").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sum(gain).alias("gain"), F.count(gain).alias("gains")
+    )
+    rotations = on_day.groupBy("airports").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("occurrences").alias("occurrences"), F.try_divide(F.sum("gain"), F.sum("gains")).alias("avg_delay_gain")
+    )
+    return rotations.where(F.col("days") >= min_days)

@@ -1,23 +1,25 @@
 """Streaming versions of the network KPIs, daily carrier punctuality and
-hourly airport delays.
+hourly airport delays, and alerts on late aircraft.
 
 Each keeps its running totals in Spark's state store and writes changed
 groups to a changelog table (see ``changelog``).  None of them sets a
 watermark: flights may arrive weeks after later dates, and every row must
 count, so state is kept for every key.  The keys are small sets
 (carrier by airport, carrier by day, airport by hour), so the state grows
-with the calendar, not with the flights.
+with the calendar, not with the flights.  Only the alerts keep legs in their
+state, by aircraft and day, because a leg may come late between two others.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.plans.network import finish_network_kpis, network_partials
 from tarmac.plans.prepare import prepare_flights
+from tarmac.plans.rotations import LATE_MINUTES
 from tarmac.streaming.changelog import BATCH_FILES, latest_rows, run_changelog, stream_source
 
 
@@ -120,3 +122,61 @@ def stream_hourly_airport_delays(
     return latest_rows(spark, changes, ["origin_airport", "window_start"]).select(
         "origin_airport", "window_start", "window_end", "flights", "operated", "avg_dep_delay"
     )
+
+
+def alerts_of_day(legs: Column) -> Column:
+    """Runs of two or more late legs in an aircraft's ordered day, as ``array<struct<...>>`` named like the alert columns."""
+
+    def late(leg: Column) -> Column:
+        return F.coalesce(leg["arrival_delay"] > LATE_MINUTES, F.lit(False))
+
+    def alert(leg: Column, i: Column) -> Column:
+        """The alert of the run that starts at this leg; null if none does."""
+        rest = F.slice(legs, i + 1, F.size(legs))
+        in_time = F.array_position(F.transform(rest, lambda x: late(x)), False).cast("int")
+        length = F.when(in_time == 0, F.size(rest)).otherwise(in_time - 1)
+        run, after = F.slice(rest, 1, length), F.slice(rest, length + 1, F.size(rest))
+        goes_on = (i > 0) & late(F.get(legs, i - 1))
+        return F.when(
+            ~goes_on & (length > 1),
+            F.struct(
+                F.get(run, F.lit(1))["leg_id"].alias("leg_id"),
+                F.get(run, F.lit(1))["at"].alias("raised_at"),
+                length.cast("long").alias("late_legs"),
+                F.array_max(F.transform(run, lambda x: x["arrival_delay"])).alias("worst_delay"),
+                F.get(run, length - 1)["destination"].alias("last_airport"),
+                F.exists(after, lambda x: F.coalesce(x["arrival_delay"] <= LATE_MINUTES, F.lit(False))).alias("recovered"),
+            ),
+        )
+
+    return F.filter(F.transform(legs, alert), lambda a: a.isNotNull())
+
+
+def stream_aircraft_alerts(
+    spark: SparkSession,
+    source_dir: str,
+    state_dir: str,
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int = BATCH_FILES,
+) -> DataFrame:
+    """Aircraft that arrived late twice or more in a row within a day, and whether they recovered.
+
+    Each batch of legs that arrives writes the alerts of the aircraft days it touches anew,
+    so an alert is out as soon as its second late leg is in, and a leg that comes late corrects
+    it.  The result holds the latest alerts of every aircraft and day.
+    """
+    raw = stream_source(spark, source_dir, file_glob, max_files_per_trigger)
+    leg = F.struct(
+        F.col("SCHEDULED_DEPARTURE").alias("at"),
+        F.col("LEG_ID").alias("leg_id"),
+        F.col("DESTINATION_AIRPORT").alias("destination"),
+        F.nanvl("ARRIVAL_DELAY", F.lit(None)).alias("arrival_delay"),
+    )
+    day = F.to_date("SCHEDULED_DEPARTURE").alias("day")
+    days = raw.where(F.col("TAIL_NUMBER").isNotNull()).groupBy(F.col("TAIL_NUMBER").alias("tail_number"), day).agg(F.sort_array(F.collect_list(leg)).alias("legs"))
+    changes, checkpoint = _folders(state_dir)
+    run_changelog(days.select("tail_number", "day", alerts_of_day(F.col("legs")).alias("alerts")), changes, checkpoint)
+    latest = latest_rows(spark, changes, ["tail_number", "day"])
+    return latest.select("tail_number", F.inline("alerts")).select(
+        "leg_id", "tail_number", "raised_at", "late_legs", "worst_delay", "last_airport", "recovered"
+    )
