@@ -6,6 +6,9 @@ a document may stand twice.  Between stages the documents are stored as Parquet
 shared work folder, so a lost executor costs at most a part of one stage.
 
 A stage tells rows apart by ``doc_id`` and text together, so null or repeated ids do no harm.
+Rows equal in both count as one in near-dedup, which keeps one of them; elsewhere they share
+their fate.  Of equally alike documents the one with the smallest key stays.  Other columns, whatever
+their names, are carried along, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -56,10 +59,11 @@ def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    taken = mix_sources(keyed(docs)).groupBy(F.col("doc_id").alias("taken_row")).agg(F.max("copies").alias("copies"))
-    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    columns = [docs[c] for c in docs.columns]
-    return docs.join(taken, row_key(docs) == taken["taken_row"]).select(*columns, repeats.alias("_copy")).drop("_copy")
+    taken = mix_sources(keyed(docs)).groupBy(F.col("doc_id").alias("row")).agg(F.max("copies").alias("copies"))
+    # As a struct, so that no column of the documents clashes with those of the mix.
+    rows = docs.select(F.struct("*").alias("doc"), row_key(docs).alias("row"))
+    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("repeat")
+    return rows.join(taken, "row").select("doc", repeats).select("doc.*")
 
 
 STAGES = [
