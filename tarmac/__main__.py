@@ -1,10 +1,11 @@
 """Run one report from the command line.
 
-    python -m tarmac QUERY DATA_DIR [--out PATH] [--format parquet|csv|json] [--show N] [--set NAME=VALUE ...]
+    python -m tarmac QUERY DATA_DIR [--prepared PATH] [--out PATH] [--format parquet|csv|json] [--show N] [--set NAME=VALUE ...]
 
 QUERY is a function name in ``tarmac.jobs`` (``python -m tarmac --list`` prints
 them); DATA_DIR holds the stored tables.  With ``--out`` the result is written
 there (the path must not exist yet); otherwise its first rows are printed.
+``--prepared`` names a stored table of prepared flights, to be read instead of the raw ones.
 ``--set`` passes a parameter of the report, such as ``month=7``; digits become a number.
 """
 
@@ -34,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tarmac", description="Run one flight punctuality report.")
     parser.add_argument("query", nargs="?", help="report name")
     parser.add_argument("data_dir", nargs="?", help="folder holding the stored tables")
+    parser.add_argument("--prepared", help="stored table of prepared flights")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     parser.add_argument("--show", type=int, default=50, help="rows to print when not writing")
@@ -52,10 +54,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.query not in queries:
         parser.error(f"unknown report {args.query!r}; see --list")
 
+    from tarmac import jobs
     from tarmac.session import build_session
     from tarmac.sources import sinks
 
     spark = build_session()
+    if args.prepared:
+        spark.conf.set(jobs.PREPARED_PATH, args.prepared)
     result = queries[args.query](spark, args.data_dir, **_settings(args.set))
     if args.out:
         if args.format == "csv":

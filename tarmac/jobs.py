@@ -5,8 +5,9 @@ the result as a lazy DataFrame.
 Analyses prepare the raw flights inline.  Preparation is a per-row projection
 plus a broadcast lookup join, so Spark fuses it into the scan and reads only
 the raw columns each analysis needs.  A deployment that runs many analyses
-can instead store the prepared table once (``prepare_flights``) and pass
-``read_prepared(...)`` to the functions in ``tarmac.plans``.
+can instead store the prepared table once (``sinks.write_prepared``) and name it in the
+session setting ``tarmac.prepared.path``; reports on prepared flights then read it and
+need no raw flights.
 
 Jobs that write files (prepared table, month loads, downloads, streams)
 write under the session's shared checkpoint folder, in a new folder per run.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.ranking import limit_rows, rank_rows
 from tarmac.plans import (
     airlines,
+    airport_codes,
     airport_days,
     airports,
     approx,
@@ -52,8 +54,15 @@ from tarmac.sources import sinks, tables
 from tarmac.streaming import jobs as streams
 
 
+# Session setting that names a stored table of prepared flights.
+PREPARED_PATH = "tarmac.prepared.path"
+
+
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared flights derived from the stored raw tables (lazy)."""
+    """Prepared flights (lazy): the table named by ``tarmac.prepared.path``, or else derived from the stored raw tables."""
+    path = spark.conf.get(PREPARED_PATH, None)
+    if path:
+        return sinks.read_prepared(spark, path)
     return _prepare(tables.read_flights(spark, data_dir), tables.read_airlines(spark, data_dir))
 
 
@@ -673,6 +682,19 @@ def airport_delays_any_period(
     return airport_days.delays_of_periods(spark, summaries_path, list(periods))
 
 
+def recover_airport_codes(spark: SparkSession, data_dir: str, flights_path: str | None = None) -> DataFrame:
+    """Which airport each five-digit code in the flights stands for.
+
+    Also stores all flights with letter codes in place of the digit codes that are settled, at
+    ``flights_path`` or in a new folder.
+    """
+    flights = tables.read_flights(spark, data_dir)
+    codes = airport_codes.recover_airport_codes(flights, _airports(spark, data_dir)).checkpoint()
+    path = flights_path or tables.fresh_location(spark, "recovered-flights")
+    airport_codes.with_letter_codes(flights, codes).write.parquet(path)
+    return codes
+
+
 def airport_delay_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of airports where delay at the first regularly comes one to six hours before delay at the second."""
     return leads.airport_delay_leads(tables.read_table(spark, data_dir, "legs"))

@@ -194,3 +194,20 @@ def test_nowcast_beats_the_yearly_share(spark, data_root):
     late = (departed["DEPARTURE_DELAY"] > 15).astype(float)
     share, outcome = late[departed["year"] == 2015].mean(), late[departed["year"] == 2016]
     assert ((card["late_probability"][outcome.index] - outcome) ** 2).mean() <= 0.9 * ((share - outcome) ** 2).mean()
+
+
+def test_recovered_codes_agree_with_route_lengths(spark, sf01, tmp_path):
+    from tarmac.plans.airport_codes import _routes
+    from tarmac.sources.tables import read_flights
+
+    path = str(tmp_path / "flights")
+    codes = jobs.recover_airport_codes(spark, sf01, path).toPandas()
+    known = codes[codes["iata_code"].notna()]
+    assert known["flights"].sum() >= 0.95 * codes["flights"].sum() and known["iata_code"].is_unique
+    raw, stored = read_flights(spark, sf01), spark.read.parquet(path)
+    assert stored.count() == raw.count() and stored.columns == raw.columns
+    digits = "ORIGIN_AIRPORT RLIKE '^[0-9]{5}$' OR DESTINATION_AIRPORT RLIKE '^[0-9]{5}$'"
+    assert codes["flights"].max() <= raw.where(digits).count() and stored.where(digits).count() <= 0.05 * raw.where(digits).count()
+    letters = _routes(raw).withColumnRenamed("miles", "as_flown")
+    both = _routes(stored.where("YEAR = 2015 AND MONTH = 10")).join(letters, ["a", "b"])
+    assert both.count() > 1000 and both.where("abs(miles - as_flown) > 1").count() == 0

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac import jobs
 from tarmac.plans import network
@@ -104,3 +105,15 @@ def test_hourly_windows_survive_restart(spark, sf001, split_source):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
     expected = con.execute(reference_sql("stream_hourly_airport_delays")).fetchall()
     assert same_rows([tuple(r) for r in result.collect()], expected, rel=0.0) is None
+
+
+def test_alerts_are_corrected_by_late_legs_and_survive_restarts(spark, sf01, tmp_path):
+    legs = spark.read.parquet(f"{sf01}/legs.parquet")
+    source, state = str(tmp_path), str(tmp_path / "state")
+    seen = []
+    for part in range(3):
+        legs.where(F.pmod("LEG_ID", F.lit(3)) == part).coalesce(1).write.mode("append").parquet(f"{source}/legs.parquet")
+        seen.append({tuple(r) for r in jobs.stream_aircraft_alerts(spark, source, state_dir=state).collect()})
+    again = jobs.stream_aircraft_alerts(spark, source, state_dir=state).collect()
+    assert seen[0] and seen[0] - seen[2] and len(again) == len(seen[2])
+    assert {tuple(r) for r in again} == seen[2] == {tuple(r) for r in jobs.stream_aircraft_alerts(spark, sf01).collect()}
