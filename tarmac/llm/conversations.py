@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from tarmac.operators.ranking import number_rows
 
 BLOCK_TURNS = 1024
+# Blocks whose solution a task remembers.
+CACHED = 4096
 SPACES = " \t\n\x0b\f\r"
 ROLES = {"s": "system", "u": "user", "a": "assistant"}
 LEGAL_PAIRS = ("su", "ua", "au")
@@ -76,7 +78,6 @@ def step(source: str, target: str, edits: tuple[tuple[str, str], ...], extra: in
     return Step(source, target, extra + sum(COSTS[letter] for letter, _ in edits), letters, edits)
 
 
-@lru_cache(maxsize=None)
 def ways_past(code: str) -> tuple[Step, ...]:
     """Steps past one coded turn (see :func:`turn_code`), from every state.
 
@@ -99,6 +100,7 @@ def ways_past(code: str) -> tuple[Step, ...]:
     return tuple(steps)
 
 
+WAYS = {code: ways_past(code) for code in CODES}
 # The end of a conversation: complete, or completed by an assistant turn.
 ENDINGS = (*(Step(state, state, 0, 0) for state in FINAL), step("u", "a", (("I", "a"),)))
 
@@ -130,10 +132,9 @@ def path(taken: list[dict[str, Step]], target: str) -> list[Step]:
     return steps[::-1]
 
 
-@lru_cache(maxsize=4096)
 def block_ways(codes: str) -> list[list[int]]:
     """``[source, target, cost, rank]`` of the cheapest way past a block between any two states; equal ranks have equal letters."""
-    places = [ways_past(c) for c in codes]
+    places = [WAYS[c] for c in codes]
     high = PLACE * len(places)
     found = [(a, b, total) for a in STATES for b, total in cheapest(places, a)[0].items()]
     ranks = {letters: k for k, letters in enumerate(sorted({total & ((1 << high) - 1) for *_, total in found}))}
@@ -148,10 +149,9 @@ def path_over_blocks(blocks: list[list[list[int]]]) -> tuple[int, list[Step]]:
     return totals[target] >> (PLACE * len(taken)), path(taken, target)
 
 
-@lru_cache(maxsize=4096)
 def block_edits(codes: str, source: str, target: str) -> list[tuple[int, str, str]]:
     """``(turn within the block, edit, role)`` of a block's edits."""
-    steps = path(cheapest([ways_past(c) for c in codes], source)[1], target)
+    steps = path(cheapest([WAYS[c] for c in codes], source)[1], target)
     return [(k, *edit) for k, way in enumerate(steps) for edit in way.edits]
 
 
@@ -167,8 +167,10 @@ def turn_code(first: Column) -> Column:
 
 
 def ways_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Most conversations are short and alike.
+    ways = lru_cache(CACHED)(block_ways)
     for batch in batches:
-        yield batch.append_column("ways", pa.array([block_ways(c) for c in batch.column("codes").to_pylist()], pa.list_(pa.list_(pa.int64()))))
+        yield batch.append_column("ways", pa.array([ways(c) for c in batch.column("codes").to_pylist()], pa.list_(pa.list_(pa.int64()))))
 
 
 def states_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,10 +186,11 @@ def states_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def edits_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edits_of = lru_cache(CACHED)(block_edits)
     for batch in batches:
         columns: tuple[list, ...] = ([], [], [], [])
         for start, codes, source, target, completed in zip(*(batch.column(c).to_pylist() for c in ("start", "codes", "source", "target", "completed"))):
-            edits = block_edits(codes, source, target) + ([(len(codes) - 1, "I", "a")] if completed else [])
+            edits = edits_of(codes, source, target) + ([(len(codes) - 1, "I", "a")] if completed else [])
             for place, (turn, edit, role) in enumerate(edits):
                 for column, value in zip(columns, (start + turn, place, edit, ROLES.get(role))):
                     column.append(value)
