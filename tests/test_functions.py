@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,10 +170,7 @@ def test_stable_mean_ignores_partitioning(spark):
     df = spark.createDataFrame(values, "x double")
     means = {df.repartition(n).agg(stable_mean("x")).first()[0] for n in (1, 3, 8, 17)}
     assert len(means) == 1
-    ordered = sorted(v for (v,) in values if v is not None)
-    acc = 0.0
-    for v in ordered:
-        acc += v
-    assert means.pop() == acc / len(ordered)
+    known = [v for (v,) in values if v is not None]
+    assert means.pop() == math.fsum(known) / len(known)
     empty = spark.createDataFrame([], "x double").agg(stable_mean("x")).first()[0]
     assert empty is None
