@@ -154,31 +154,31 @@ def score_sql(model: GBTClassificationModel, names: list[str]) -> str:
     return " + ".join(trees)
 
 
-def fit_scorer(labelled: DataFrame, names: list[str], precision: float, max_examples: int) -> tuple[str, float] | None:
+def fit_scorer(labelled: DataFrame, names: list[str], precision: float) -> tuple[str, float] | None:
     """The trees as SQL, and the lowest score with the wanted precision on held-out examples.
 
-    Fits on at most ``max_examples``, half of each label, chosen by hash; the precision is that
-    among all of them.  None if the corpus has hardly any examples of a label.
+    Every example counts: a quarter of them, chosen by hash, measures the precision, and the trees
+    learn from all others.  Equal examples are one weighted row, so the rows to learn from grow with
+    the forms of numbers and not with the corpus.  Both labels weigh the same in training.
+    None if the corpus has hardly any examples of a label.
     """
-    order = F.xxhash64(*names, "start", "doc_id")
-    halves = [labelled.where(F.col("label") == label).orderBy(order).limit(max_examples // 2) for label in (0.0, 1.0)]
-    sample = halves[0].unionByName(halves[1]).withColumn("held_out", F.pmod(order, F.lit(4)) == 0).checkpoint()
-    table = VectorAssembler(inputCols=names, outputCol="features").transform(sample)
-    every = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    seen = {(r["label"], r["held_out"]): r["count"] for r in sample.groupBy("label", "held_out").count().collect()}
+    held_out = F.pmod(F.xxhash64(*names, "start", "doc_id"), F.lit(4)) == 0
+    forms = labelled.groupBy("label", held_out.alias("held_out"), *names).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    seen = {(r["label"], r["held_out"]): r["n"] for r in forms.groupBy("label", "held_out").agg(F.sum("n").alias("n")).collect()}
     if min(seen.get((label, held), 0) for label in (0.0, 1.0) for held in (False, True)) < 5:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=7).fit(table.where(~F.col("held_out")))
+    share = F.when(F.col("label") == 1, F.lit(seen[0.0, False] / seen[1.0, False])).otherwise(F.lit(1.0))
+    table = VectorAssembler(inputCols=names, outputCol="features").transform(forms.where(~F.col("held_out")).withColumn("weight", F.col("n") * share))
+    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=7, weightCol="weight").fit(table)
     score = score_sql(model, names)
-    scored = sample.where("held_out").select("label", F.expr(score.replace("p.", "")).alias("score"))
-    by_score = scored.groupBy(F.floor(F.col("score") * 1000).alias("score")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n"))
-    weight = {label: every[label] / seen[label, True] for label in every}
-    right = wrong = 0.0
+    scored = forms.where("held_out").select("label", "n", F.expr(score.replace("p.", "")).alias("score"))
+    by_score = scored.groupBy(F.floor(F.col("score") * 1000).alias("score")).agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
+    right = total = 0.0
     threshold = None
-    for row in by_score.orderBy(F.desc("score")).collect():  # at most max_examples rows
-        right += row["right"] * weight[1.0]
-        wrong += (row["n"] - row["right"]) * weight[0.0]
-        if right >= precision * (right + wrong):
+    for row in by_score.orderBy(F.desc("score")).collect():  # one row for each thousandth of a score
+        right += row["right"]
+        total += row["n"]
+        if right >= precision * total:
             threshold = row["score"] / 1000
     return None if threshold is None else (score, threshold)
 
@@ -197,7 +197,7 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kind, s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_personal_data(docs: DataFrame, precision: float = 0.995, max_examples: int = 20_000) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.995) -> DataFrame:
     """Spans of personal data in each document.
 
     Takes ``doc_id, text`` (other columns are ignored) and returns ``doc_id, n_email,
@@ -212,7 +212,7 @@ def find_personal_data(docs: DataFrame, precision: float = 0.995, max_examples:
     spans = ruled.withColumn("proposed", proposals(F.col("text"), F.col("base")))
     spans = spans.select("doc_id", "base", "proposed", examples(F.col("text"), F.col("base"), F.col("proposed")).alias("examples")).checkpoint()
     names = list(features(F.lit(""), F.lit(""), F.lit("")))
-    scorer = fit_scorer(spans.select("doc_id", F.inline("examples")), names, precision, max_examples)
+    scorer = fit_scorer(spans.select("doc_id", F.inline("examples")), names, precision)
     if scorer is None:
         added = F.array().cast("array<struct<start:int,kind:int,end:int>>")
     else:

@@ -6,6 +6,9 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from tarmac.llm import privacy
 from tarmac.llm.privacy import find_personal_data
 
 SCHEMA = "doc_id long, text string, base string, score int"
@@ -74,3 +77,22 @@ def test_trees_add_the_forms_that_rules_miss(spark):
     # The rule for cards may find the start of a dotted number as an address; the rest are whole.
     assert sum(r["spans"].endswith(f"card:9:{9 + len(n)}") for n, r in zip(dotted, found[240:280])) >= 38
     assert {r["spans"] for r in found[280:]} == {""}
+
+
+def test_trees_learn_from_every_example(spark, monkeypatch):
+    learned = []
+
+    class Recorder(privacy.GBTClassifier):
+        def fit(self, table):
+            learned.append({r["label"]: (r["n"], r["weight"]) for r in table.groupBy("label").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight")).collect()})
+            return super().fit(table)
+
+    monkeypatch.setattr(privacy, "GBTClassifier", Recorder)
+    row = F.col("id")
+    labelled = spark.range(80_000).select((row % 4 == 0).cast("double").alias("label"), F.when(row % 4 == 0, 12.0).otherwise(row % 7).alias("digits"), row.alias("start"), row.alias("doc_id"))
+    score, threshold = privacy.fit_scorer(labelled, ["digits"], 0.99)
+    held_out = labelled.where(F.pmod(F.xxhash64("digits", "start", "doc_id"), F.lit(4)) == 0).groupBy("label").count().collect()
+    assert {r["label"]: learned[0][r["label"]][0] + r["count"] for r in held_out} == {0.0: 60_000, 1.0: 20_000}
+    assert abs(learned[0][0.0][1] - learned[0][1.0][1]) < 1e-3
+    accepted = labelled.withColumn("score", F.expr(score.replace("p.", ""))).where(F.col("score") >= threshold)
+    assert accepted.groupBy("label").count().collect() == [(1.0, 20_000)]
