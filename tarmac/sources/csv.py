@@ -8,11 +8,11 @@ value becomes null instead of failing the job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,33 +38,27 @@ OPTIONAL_FLIGHT_COLUMNS = frozenset(
 )
 
 
-def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            yield batch.slice(0, 1)
-            return
-
-
-def _headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def _headers(spark: SparkSession, paths: str | list[str]) -> list[tuple[str, str]]:
     """``(file, header)`` of every file that is not empty.
 
-    Each file is a task of its own, which stops after the first lines; the settings for that
-    stay in a session of their own.
+    Taking one row of a file ends its task after the first lines, however long the file is.
+    Each file is one partition for that; the settings stay in a session of their own.
     """
     apart = spark.newSession()
     for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
         apart.conf.set(setting, 1 << 50)
-    apart.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
-    lines = apart.read.text(paths).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("header"))
-    return lines.mapInArrow(_first_lines, "file string, header string")
+    files = [unquote(file) for file in apart.read.text(paths).inputFiles()]
+    with ThreadPoolExecutor(8) as pool:
+        lines = list(pool.map(lambda file: apart.read.text(file).first(), files))
+    return [(file, line["value"]) for file, line in zip(files, lines) if line]
 
 
 def _by_header(spark: SparkSession, paths: str | Sequence[str], multiline: bool) -> list[DataFrame]:
     """The files as text columns, one frame for each header that occurs among them."""
     paths = paths if isinstance(paths, str) else list(paths)
     groups: dict[str, list[str]] = {}
-    for file, header in sorted(_headers(spark, paths).collect()):
-        groups.setdefault(header, []).append(unquote(file))
+    for file, header in sorted(_headers(spark, paths)):
+        groups.setdefault(header, []).append(file)
     if not groups:
         raise ValueError(f"no file with a header in {paths}")
     reader = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import tempfile
@@ -201,3 +202,11 @@ def test_unfinished_snapshot_is_ignored(spark, tmp_path):
     for _ in range(2):
         assert {(r.k, r.v) for r in latest_rows(spark, log, ["k"]).collect()} == {("a", 1), ("b", 2)}
         assert compact_changelog(spark, log, ["k"]) == 0
+
+
+def test_headers_are_found_without_reading_the_files(spark, tmp_path):
+    # Made up for the test: the file breaks off, so only its start can be read.
+    header = ",".join(name for name, _ in RAW_FLIGHT_TYPES)
+    whole = gzip.compress((header + "\n").encode() + os.urandom(3_000_000).hex().encode().replace(b"0", b"\n"))
+    (tmp_path / "flights.csv.gz").write_bytes(whole[: len(whole) // 2])
+    assert csv.read_flight_csv(spark, str(tmp_path)).columns == header.split(",")
