@@ -10,6 +10,9 @@ from tarmac.functions.labels import parse_number
 
 # Valid cancellation reason codes.
 REASON_CODES = ("A", "B", "C", "D")
+# Flights compared by one task, and the most tasks; up to 200, Spark deals rows straight to files without holding them.
+ROWS_PER_TASK = 250_000
+MOST_TASKS = 200
 
 
 def _hhmm_ok(c: Column) -> Column:
@@ -99,7 +102,10 @@ def deduplicated_flights(flights: DataFrame) -> DataFrame:
     """One row per distinct raw row with the number of copies that arrived.
 
     Rows match when every column is equal, nulls with nulls and NaN with NaN.
-    The count is combined map-side, so a row resent many times costs one
-    partial count per task, not one shuffled row per copy.
+    Flights hardly repeat, so counting them where they are read would hold a whole
+    file block of distinct rows in one task; they are dealt by their fields first, about
+    ``ROWS_PER_TASK`` to each task.
     """
-    return flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("copies"))
+    keys = [f.name for f in flights.schema.fields if not isinstance(f.dataType, (DoubleType, FloatType))]
+    tasks = min(MOST_TASKS, 1 + flights.count() // ROWS_PER_TASK)
+    return flights.repartition(tasks, *keys).groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("copies"))

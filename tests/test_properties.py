@@ -62,6 +62,15 @@ def test_copies_add_up_to_rows(spark, odd):
     assert deduped.count() == raw.distinct().count()
 
 
+def test_flights_are_dealt_before_copies_are_counted(spark, odd, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    raw = read_flights(spark, odd)
+    deduped = quality.deduplicated_flights(raw)
+    plan = deduped._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+    assert f", {min(200, 1 + raw.count() // 100)})" in plan
+
+
 @pytest.mark.parametrize(
     "build",
     [
