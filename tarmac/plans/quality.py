@@ -35,7 +35,7 @@ def raw_flight_quality(flights: DataFrame, airlines: DataFrame, airports: DataFr
     """Per raw column: rows, nulls and values that break the column's rule; plus a repeats row ``*``.
 
     The flights are first collapsed to distinct rows with their number of
-    copies (one shuffle, combined map-side), and every count is a sum of
+    copies (one shuffle), and every count is a sum of
     copies over those rows, so the per-column counts and the repeat count
     come from the same single pass.  The code lookups are deduplicated before
     joining, so no row is multiplied.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarmac import jobs
 from tarmac.functions.rounding import r1, r2, round_exact
 from tarmac.plans import airlines, cancellations, delays, network, quality, routes
-from tarmac.sources.tables import read_flights
+from tarmac.sources.tables import read_airlines, read_airports, read_flights
 
 from helpers import same_rows
 
@@ -71,6 +71,12 @@ def test_flights_are_dealt_before_copies_are_counted(spark, odd, monkeypatch):
     assert f", {min(200, 1 + raw.count() // 100)})" in plan
 
 
+def test_quality_report_deals_flights_before_counting_copies(spark, odd):
+    report = quality.raw_flight_quality(read_flights(spark, odd), read_airlines(spark, odd), read_airports(spark, odd))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("REPARTITION_BY_NUM") :].split("FileScan")[0]
+
+
 @pytest.mark.parametrize(
     "build",
     [
