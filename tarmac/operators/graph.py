@@ -122,6 +122,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, check_every: int =
             return labels.select("node", "component")
 
 
+def inner_nodes(roots: DataFrame, edges: DataFrame, check_every: int = 3) -> DataFrame:
+    """Nodes that others hang on in a tree of shortest ways from the roots, as ``(node)``.
+
+    ``roots(node)`` holds one node of each connected part, ``edges(src, dst)`` every edge in both
+    directions.  A node that is not returned is a leaf of its part's tree, so the part
+    stays connected without it.
+    """
+    edges = _cut(edges)
+    nodes = edges.select(F.col("src").alias("node")).distinct().join(roots.withColumn("depth", F.lit(0)), "node", "left")
+    depths = _cut(nodes)
+    while not depths.where(F.col("depth").isNull()).isEmpty():
+        for _ in range(check_every):
+            reached = depths.join(edges, depths["node"] == edges["src"]).select(F.col("dst").alias("node"), (F.col("depth") + 1).alias("depth"))
+            depths = depths.unionByName(reached).groupBy("node").agg(F.min("depth").alias("depth"))
+        depths = _cut(depths)
+    above = depths.select(F.col("node").alias("src"), F.col("depth").alias("above"))
+    ways = edges.join(above, "src").join(depths.withColumnRenamed("node", "dst"), "dst").where(F.col("above") == F.col("depth") - 1)
+    return ways.groupBy("dst").agg(F.min("src").alias("node")).select("node").distinct()
+
+
 def two_hop_reach(edges: DataFrame, word_bits: int = 64) -> DataFrame:
     """Per source node: distinct direct targets and distinct nodes within two hops (itself excluded).
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.graph import connected_components, two_hop_reach, weighted_pagerank
+from tarmac.operators.graph import connected_components, inner_nodes, two_hop_reach, weighted_pagerank
 from tarmac.operators.ranking import rank_rows
 from tarmac.sources.tables import shared_dir
 
@@ -62,19 +62,22 @@ def airport_two_leg_reach(f: DataFrame) -> DataFrame:
 def critical_airports(flights: DataFrame, min_flights: int = 50) -> DataFrame:
     """Airports whose closure would cut others off, with the parts that remain and the airports outside the largest.
 
-    Two airports are linked by at least ``min_flights`` flights, both directions together.  Every
-    airport with two or more links is closed in a copy of its part of the network, and the
+    Two airports are linked by at least ``min_flights`` flights, both directions together.  Only
+    airports that others hang on in a tree of shortest ways from the best linked one can cut
+    any off.  Each of these is closed in a copy of its part of the network, and the
     connected parts of all copies are found at once, so the copies are spread over the tasks.
     """
     shared_dir(flights.sparkSession)
-    ends = F.array_sort(F.array("ORIGIN_AIRPORT", "DESTINATION_AIRPORT"))
+    ends = [end("ORIGIN_AIRPORT", "DESTINATION_AIRPORT").alias(name) for end, name in ((F.least, "src"), (F.greatest, "dst"))]
     known = flights.where(F.col("ORIGIN_AIRPORT") != F.col("DESTINATION_AIRPORT"))
-    links = known.groupBy(ends.alias("ends")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_flights)
-    links = links.select(F.col("ends")[0].alias("src"), F.col("ends")[1].alias("dst")).checkpoint()
+    links = known.groupBy(*ends).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_flights)
+    links = links.select("src", "dst").checkpoint()
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     nodes = both.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("links"))
     parts = connected_components(nodes.select("node"), links)
-    closed = parts.join(nodes.where(F.col("links") > 1), "node").select(F.col("node").alias("closed"), "component")
+    roots = parts.join(nodes, "node").groupBy("component").agg(F.max(F.struct("links", "node"))["node"].alias("node"))
+    inner = inner_nodes(roots.select("node"), both).join(nodes.where(F.col("links") > 1), "node", "left_semi")
+    closed = parts.join(inner, "node").select(F.col("node").alias("closed"), "component").checkpoint()
 
     def copy(*ends: str) -> DataFrame:
         """Nodes or links once for each airport closed in their part, without those at that airport."""

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tarmac import jobs
-from tarmac.operators.graph import connected_components, two_hop_reach, weighted_pagerank
+from tarmac.operators.graph import connected_components, inner_nodes, two_hop_reach, weighted_pagerank
 from tarmac.plans.network_graph import airport_hub_rank, route_network_components
 from tarmac.sources.tables import read_flights
 
@@ -137,3 +137,11 @@ def test_two_leg_reach_on_routes(spark, sf001):
     pairs = [(r[0], r[1]) for r in f.select("origin_airport", "destination_airport").distinct().collect()]
     assert result == _two_hop(pairs)
     assert all(two >= one for one, two in result.values())
+
+
+def test_only_nodes_that_others_hang_on_are_inner(spark):
+    ring = [(k, (k + 1) % 6) for k in range(6)]
+    links = [(a, b) for a in range(10, 30) for b in range(10, 30) if a != b] + [(29, 40), (40, 29), (40, 41), (41, 40)] + ring + [(b, a) for a, b in ring]
+    roots = spark.createDataFrame([(10,), (0,)], "node long")
+    found = {r["node"] for r in inner_nodes(roots, spark.createDataFrame(links, "src long, dst long")).collect()}
+    assert found == {10, 29, 40, 0, 1, 2, 5} or found == {10, 29, 40, 0, 1, 4, 5}
