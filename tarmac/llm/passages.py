@@ -30,6 +30,8 @@ from tarmac.sources.tables import fresh_location
 
 # Symbols indexed together in one shard.
 SHARD_SYMBOLS = 1 << 20
+# Text taken at once: where every byte is a symbol, the arrays over them take about 80 times as much.
+SLICE_BYTES = 1 << 19
 PLACE_BITS = 24
 
 
@@ -121,7 +123,7 @@ def split_crowded(
         width = -(-width // 4)
 
         def cut(batches: Iterator[pa.RecordBatch], width: int = width) -> Iterator[pa.RecordBatch]:
-            for batch, texts in slices(batches, "piece"):
+            for batch, texts in slices(batches, "piece", SLICE_BYTES):
                 symbols = symbols_of(texts)
                 anchor, digest, first, count = lengthen_anchors(symbols, size, gram, width)
                 source = np.searchsorted(symbols.first, first, "right") - 1
@@ -177,7 +179,7 @@ def remove_repeats(
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, limit=SLICE_BYTES):
             symbols = symbols_of(texts)
             anchor, digest, first, count, _ = segments(symbols, size, gram)
             text = np.searchsorted(symbols.first, first, "right") - 1
@@ -204,7 +206,7 @@ def remove_repeats(
     whole = found.join(copied, ["anchor", "digest"]).select("row", "first", (F.col("first") + F.col("n") + size - 1).alias("end"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, limit=SLICE_BYTES):
             symbols = symbols_of(texts)
             lists = batch.column("wanted")
             parts = lists.flatten()
@@ -259,7 +261,7 @@ def remove_repeats(
     spans = whole.unionByName(partial).groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, limit=SLICE_BYTES):
             symbols = symbols_of(texts)
             lists = batch.column("spans")
             parts = lists.flatten()

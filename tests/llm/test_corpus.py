@@ -15,7 +15,7 @@ from pathlib import Path
 
 import pytest
 
-from tarmac.llm import near, passages
+from tarmac.llm import near, passages, suffixes
 from tarmac.llm.decontaminate import contained_items
 from tarmac.llm.licenses import TEXTS, scan_licenses
 from tarmac.llm.lines import drop_common_lines, without_common_lines
@@ -255,3 +255,17 @@ OPERATORS = [
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).collect() == []
+
+
+def test_passages_are_searched_in_short_slices(spark, monkeypatch):
+    bytes_of = suffixes.bytes_of
+
+    def short(texts):
+        assert len(texts.data) <= 1 << 19
+        return bytes_of(texts)
+
+    monkeypatch.setattr(suffixes, "bytes_of", short)
+    rng = random.Random(3)
+    rows = [(i, rng.randbytes(500).hex()) for i in range(2_000)]
+    found = repeated_byte_strings(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r["doc_id"], r["n_bytes"], r["n_removed"]) for r in found) == [(i, 1_000, 0) for i in range(2_000)]
